@@ -182,9 +182,13 @@ SHRUNK_RATINGS_SQL = shrunk_sql()
 SOS_RATINGS_SQL = sos_sql()
 RANKINGS_SHRUNK_SQL = rankings_sql(SHRUNK_RATINGS_SQL, "rating_shrunk")
 RANKINGS_SOS_SQL = rankings_sql(SOS_RATINGS_SQL, "rating_sos")
+SHRUNK_BY_NAME_SQL = (
+    "SELECT team, games_played, (games_played / (games_played + 5.0)) * avg_margin AS rating_shrunk "
+    f"FROM ({st.TEAM_STATS_BY_NAME_SQL})"
+)
 RANKINGS_BY_NAME_SQL = (
     "SELECT row_number() OVER (ORDER BY round(rating_shrunk, 9) DESC, team ASC) AS Rank, team AS Team, "
-    f"rating_shrunk AS Rating FROM ({shrunk_sql(stats_sql=st.TEAM_STATS_BY_NAME_SQL).replace('team_id, ', '')})"
+    f"rating_shrunk AS Rating FROM ({SHRUNK_BY_NAME_SQL})"
 )
 SHRINKAGE_SWEEP_SQL = (
     "SELECT a.alpha, s.team_id, s.games_played, (s.games_played / (s.games_played + a.alpha)) * s.avg_margin "
