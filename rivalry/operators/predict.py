@@ -85,16 +85,17 @@ def predict_baseline(matchups: DataFrame, ratings: DataFrame, rating_col: str =
 
 
 def predict_linear(matchups: DataFrame, ratings: DataFrame, fit: DataFrame,
-                   rating_col: str = "rating_shrunk") -> DataFrame:
+                   rating_col: str = "rating_shrunk", by: tuple[str, ...] = ()) -> DataFrame:
     """Ridge prediction: margin = intercept + coef * rating_diff, the difference looked up by id.
 
-    ``fit`` is the one-row model; it is broadcast, a size fixed at one row.
+    ``fit`` holds one model row (per ``by`` group); without groups it is
+    broadcast, a size fixed at one row.
     """
-    features = id_features(matchups, ratings, rating_col)
-    model = F.broadcast(fit.select("coef", "intercept").limit(1))
-    scored = features.crossJoin(model)
+    features = id_features(matchups, ratings, rating_col, by)
+    model = fit.select(*by, "coef", "intercept")
+    scored = features.join(model, list(by), "left") if by else features.crossJoin(F.broadcast(model.limit(1)))
     margin = F.col("intercept") + F.col("coef") * F.col("rating_diff")
-    return scored.select(*outcome(F.col("match_id"), F.col("team1"), F.col("team2"), margin))
+    return scored.select(*by, *outcome(F.col("match_id"), F.col("team1"), F.col("team2"), margin))
 
 
 def unrated_sides(matchups: DataFrame, teams: DataFrame) -> DataFrame:

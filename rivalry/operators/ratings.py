@@ -11,10 +11,10 @@ Scale notes.  The schedule graph is collapsed once to ``(team, opponent,
 n_games)`` edges and written out, so every round reads compact edges instead of
 re-deriving them from the games.  One round is a join of edges with the current
 strengths on the opponent and a partial-then-final aggregate on the team; the
-strengths of the round are checkpointed, which bounds the plan and lets a lost
-executor recompute one round only.  Opponents that appear on a large share of
+strengths are checkpointed every few rounds, which bounds the plan and what a
+lost executor has to recompute.  Opponents that appear on a large share of
 edges are salted (see ``skew``) so a popular team does not serialise the join.
-Several weights run in the same loop as an extra key on the strengths.
+Several parameter settings run in the same loop as an extra key on the strengths.
 """
 
 from __future__ import annotations
@@ -70,69 +70,92 @@ def schedule_edges(rows: DataFrame, key: str = "team_id", by: tuple[str, ...] =
     )
 
 
+def variants_table(spark, settings: list[tuple[float, int]]) -> DataFrame:
+    """A variants table ``(variant, sos_weight, sos_iters)`` from ``(weight, rounds)`` pairs."""
+    for _, rounds in settings:
+        if rounds < 0:
+            raise ValueError(f"rounds must be >= 0, got {rounds}")
+    return spark.createDataFrame(
+        [(i, float(w), int(k)) for i, (w, k) in enumerate(settings)],
+        "variant long, sos_weight double, sos_iters int",
+    )
+
+
 def sos_rounds(
     edges: DataFrame,
     base: DataFrame,
-    weights: list[float],
-    rounds: int,
-    record: set[int] | None = None,
+    variants: DataFrame,
     key: str = "team_id",
     by: tuple[str, ...] = (),
+    trace: bool = False,
     hot_rows: int = 100_000,
     checkpoint_every: int = 5,
 ) -> DataFrame:
-    """Strengths ``(sos_weight, round, *by, key, strength)`` for every recorded round.
-
-    ``base`` holds ``(*by, key, rating_shrunk)`` and should be cheap to read
-    (written out) since every round joins it; ``edges`` comes from
-    ``schedule_edges``.  ``record`` defaults to the last round only; round 0 is
-    the shrunk rating itself.  Strengths are checkpointed every
-    ``checkpoint_every`` rounds and at every recorded round, so the plan and
-    the recomputation after a lost executor stay bounded.
+    """Strengths ``(variant, round, *by, key, strength)`` for every variant's last round.
+
+    ``variants`` is a small parameter table ``(variant, sos_weight, sos_iters)``:
+    all variants propagate together in one loop, each leaving it after its own
+    number of rounds, so a grid of weights and round counts costs one pass per
+    round rather than one job per setting.  ``base`` holds
+    ``(*by, key, rating_shrunk)``, optionally with a ``variant`` column when
+    the shrunk rating itself differs between variants.  With ``trace`` every
+    round 0..sos_iters of every variant is returned.  Strengths are
+    checkpointed every ``checkpoint_every`` rounds and whenever a variant
+    finishes, so the plan and the recomputation after a lost executor stay
+    bounded.
     """
-    if rounds < 0:
-        raise ValueError(f"rounds must be >= 0, got {rounds}")
-    record = {rounds} if record is None else set(record)
     keys = [*by, key]
     opp_keys = [*by, "opp"]
     spark = base.sparkSession
-    weight_df = F.broadcast(spark.createDataFrame([(float(w),) for w in weights], "sos_weight double"))
-    b = base.select(*keys, F.col("rating_shrunk").alias("b"))
-    strengths = b.crossJoin(weight_df).select("sos_weight", *keys, F.col("b").alias("strength"))
-    snapshots = [strengths.withColumn("round", F.lit(0))] if 0 in record else []
-    if rounds > 0:
+    params = variants.select("variant", "sos_weight", "sos_iters")
+    rounds_by_variant = [r["sos_iters"] for r in params.select("sos_iters").collect()]  # one row per setting
+    if any(k is None or k < 0 for k in rounds_by_variant):
+        raise ValueError("sos_iters must be >= 0")
+    max_rounds = max(rounds_by_variant, default=0)
+    finishing = set(rounds_by_variant)
+    if "variant" in base.columns:
+        b = base.select("variant", *keys, F.col("rating_shrunk").alias("b"))
+    else:
+        b = base.select(*keys, F.col("rating_shrunk").alias("b")).crossJoin(F.broadcast(params.select("variant")))
+    b = materialize(b.join(F.broadcast(params), "variant"))
+    strengths = b.withColumn("strength", F.col("b"))
+    done = F.col("sos_iters") == 0
+    snapshots = [strengths.filter(F.lit(True) if trace else done).withColumn("round", F.lit(0))]
+    if max_rounds > 0:
         edges = materialize(edges.select(*keys, "opp", "n_games"))
         hot = skew.hot_keys(edges, opp_keys, min_rows=hot_rows)
         hot_list = hot.collect()  # at most `splits` rows by construction
         if hot_list:
             hot = F.broadcast(spark.createDataFrame(hot_list, hot.schema))
             edges = skew.salt_facts(edges, hot, opp_keys, spread=key)
-        for k in range(1, rounds + 1):
-            opp_strength = strengths.select(
-                "sos_weight", *by, F.col(key).alias("opp"), F.col("strength").alias("s_opp"))
+        for k in range(1, max_rounds + 1):
+            opp_strength = strengths.filter(F.col("sos_iters") >= k).select(
+                "variant", *by, F.col(key).alias("opp"), F.col("strength").alias("s_opp"))
             join_keys = opp_keys
             if hot_list:
                 opp_strength = skew.salt_dim(opp_strength, hot, opp_keys)
                 join_keys = [*opp_keys, skew.SALT]
             means = (
                 edges.join(opp_strength, join_keys)
-                .groupBy("sos_weight", *keys)
+                .groupBy("variant", *keys)
                 .agg((F.sum(F.col("n_games") * F.col("s_opp")) / F.sum("n_games")).alias("opp_mean"))
             )
             strengths = (
-                b.crossJoin(weight_df)
-                .join(means, ["sos_weight", *keys], "left")
-                .select("sos_weight", *keys,
-                        (F.col("b") + F.col("sos_weight") * F.coalesce(F.col("opp_mean"), F.lit(0.0))).alias("strength"))
+                b.filter(F.col("sos_iters") >= k)
+                .join(means, ["variant", *keys], "left")
+                .withColumn("strength",
+                            F.col("b") + F.col("sos_weight") * F.coalesce(F.col("opp_mean"), F.lit(0.0)))
+                .drop("opp_mean")
             )
-            if k in record or k % checkpoint_every == 0:
+            if trace or k in finishing or k % checkpoint_every == 0:
                 strengths = materialize(strengths)
-            if k in record:
-                snapshots.append(strengths.withColumn("round", F.lit(k)))
+            if trace or k in finishing:
+                snapshots.append(
+                    strengths.filter(F.lit(True) if trace else F.col("sos_iters") == k).withColumn("round", F.lit(k)))
     out = snapshots[0]
     for snap in snapshots[1:]:
         out = out.unionByName(snap)
-    return out.select("sos_weight", F.col("round").cast("int").alias("round"), *keys, "strength")
+    return out.select("variant", F.col("round").cast("int").alias("round"), *keys, "strength")
 
 
 def opponent_means(edges: DataFrame, base: DataFrame, key: str = "team_id", by: tuple[str, ...] = ()) -> DataFrame:
@@ -158,8 +181,9 @@ def add_sos_rating(
 ) -> DataFrame:
     """Append ``rating_sos`` to a ratings table, propagated over the schedule in ``rows``."""
     keys = [*by, key]
+    variants = variants_table(ratings.sparkSession, [(weight, rounds)])
     strengths = sos_rounds(
         schedule_edges(rows, key, by), ratings.select(*keys, "rating_shrunk"),
-        [weight], rounds, key=key, by=by, hot_rows=hot_rows,
+        variants, key=key, by=by, hot_rows=hot_rows,
     )
     return ratings.join(strengths.select(*keys, F.col("strength").alias("rating_sos")), keys, "left")

@@ -58,25 +58,27 @@ def sos_ratings(spark: SparkSession, root: str) -> DataFrame:
     return league.full_ratings(League(spark, root).games()).select("team_id", "team", "rating_shrunk", "rating_sos")
 
 
-def _strength_rounds(spark, root, weights, rounds, record):
+def _strength_rounds(spark, root, settings, trace=False):
     games = League(spark, root).games()
     base = materialize(league.shrunk_ratings(games).select("team_id", "rating_shrunk"))
-    return rt.sos_rounds(rt.schedule_edges(team_rows(games)), base, weights, rounds, record)
+    variants = rt.variants_table(spark, settings)
+    rounds = rt.sos_rounds(rt.schedule_edges(team_rows(games)), base, variants, trace=trace)
+    return rounds.join(F.broadcast(variants), "variant")
 
 
 def sos_round_trace(spark: SparkSession, root: str) -> DataFrame:
     """Strength of every team after each round 0..5 and its change from the round before."""
-    rounds = rt.DEFAULT_SOS_ITERS
-    trace = _strength_rounds(spark, root, [rt.DEFAULT_SOS_WEIGHT], rounds, set(range(rounds + 1)))
+    trace = _strength_rounds(spark, root, [(rt.DEFAULT_SOS_WEIGHT, rt.DEFAULT_SOS_ITERS)], trace=True)
     prev = trace.select((F.col("round") + 1).alias("round"), "team_id", F.col("strength").alias("_prev"))
     return trace.join(prev, ["round", "team_id"], "left").select(
         "round", "team_id", "strength", (F.col("strength") - F.col("_prev")).alias("delta"))
 
 
 def sos_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Schedule-adjusted ratings for a grid of weights and round counts, all weights in one loop."""
-    trace = _strength_rounds(spark, root, SOS_SWEEP_WEIGHTS, max(SOS_SWEEP_ROUNDS), set(SOS_SWEEP_ROUNDS))
-    return trace.select("sos_weight", F.col("round").alias("sos_iters"), "team_id", F.col("strength").alias("rating_sos"))
+    """Schedule-adjusted ratings for a grid of weights and round counts, all settings in one loop."""
+    grid = [(w, k) for w in SOS_SWEEP_WEIGHTS for k in SOS_SWEEP_ROUNDS]
+    return _strength_rounds(spark, root, grid).select(
+        "sos_weight", "sos_iters", "team_id", F.col("strength").alias("rating_sos"))
 
 
 def ratings_full(spark: SparkSession, root: str) -> DataFrame:
