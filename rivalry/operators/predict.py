@@ -28,8 +28,10 @@ def ratings_by_team_name(ratings: DataFrame, rating_col: str, key: str = "team_i
     """``(*by, _name, _rating)``: one rating per stored name, the highest id's when ids share a name."""
     named = ratings.filter(F.col("team").isNotNull())
     if key == "team_id":
+        # null ids (teams keyed by name) still take part, ranked below every real id
+        order = F.coalesce(F.col("team_id"), F.lit(-(2 ** 63)).cast("bigint"))
         return named.groupBy(*by, F.col("team").alias("_name")).agg(
-            F.max_by(F.col(rating_col), F.col("team_id")).alias("_rating")
+            F.max_by(F.col(rating_col), order).alias("_rating")
         )
     return named.select(*by, F.col("team").alias("_name"), F.col(rating_col).alias("_rating"))
 
