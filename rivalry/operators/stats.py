@@ -29,16 +29,25 @@ MEASURE_COLUMNS = [
 ]
 
 
-def _name_choice() -> Column:
+def _name_key() -> Column:
     side = F.when(F.col("is_home"), F.lit(0)).otherwise(F.lit(1))
     key = F.struct(side.alias("side"), F.col("game_id").alias("game_id"), F.col("team").alias("team"))
-    return F.min(F.when(F.col("team").isNotNull(), key)).getField("team").alias("team")
+    return F.when(F.col("team").isNotNull(), key)
 
 
-def _partial_measures() -> list[Column]:
+def _name_choice() -> Column:
+    return F.min(_name_key()).getField("team").alias("team")
+
+
+PARTIAL_COUNTS = ["_n", "_home_n", "_wins", "_home_unscored", "_away_unscored"]
+PARTIAL_SUMS = ["_s_for", "_s_against", "_home_sum", "_away_sum"]
+
+
+def partial_measures(with_name: bool = False) -> list[Column]:
+    """Aggregates over team rows that later merge by summing (and ``min`` for the name key)."""
     pf, pa, home = F.col("points_for"), F.col("points_against"), F.col("is_home")
     unscored = pf.isNull() | pa.isNull()
-    return [
+    measures = [
         F.count(F.lit(1)).alias("_n"),
         F.count_if(home).alias("_home_n"),
         F.count_if((pf > pa) & ~unscored).alias("_wins"),
@@ -49,12 +58,28 @@ def _partial_measures() -> list[Column]:
         F.count_if(home & unscored).alias("_home_unscored"),
         F.count_if(~home & unscored).alias("_away_unscored"),
     ]
+    return ([F.min(_name_key()).alias("_name")] if with_name else []) + measures
+
+
+def merge_partials(with_name: bool = False) -> list[Column]:
+    """Combine partial rows (for example per team and opponent) into per-team partials."""
+    merged = [F.sum(c).alias(c) for c in PARTIAL_COUNTS + PARTIAL_SUMS]
+    return ([F.min("_name").alias("_name")] if with_name else []) + merged
+
+
+def _partial_measures() -> list[Column]:
+    return partial_measures()
 
 
 def _side_mean(games: Column, unscored: Column, total: Column) -> Column:
     return F.when(games == 0, F.lit(0.0)).when(unscored > 0, F.lit(None).cast("double")).otherwise(total / games)
 
 
+def final_measures() -> list[Column]:
+    """The eleven measures from merged partials."""
+    return _final_measures()
+
+
 def _final_measures() -> list[Column]:
     n = F.col("_n")
     s_for = F.coalesce(F.col("_s_for"), F.lit(0.0))

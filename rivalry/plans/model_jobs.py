@@ -16,6 +16,7 @@ from rivalry.operators.team_rows import team_rows
 from rivalry.plans import league
 from rivalry.plans.rating_jobs import SHRUNK_RATINGS_SQL, SOS_RATINGS_SQL, orders_league_games
 from rivalry.session import materialize
+from rivalry.sources.orders_league import ORDERS_LEAGUE_GAMES_SQL
 from rivalry.sources.tables import League
 
 HOLDOUT_LAST_TRAINING_SEASON = 2025
@@ -216,3 +217,23 @@ SELECT match_id AS GameID, team1 AS Team1, team2 AS Team2, w AS PredictedWinner,
 
 PREDICT_LINEAR_SHRUNK_SQL = _linear_sql(SHRUNK_RATINGS_SQL, "rating_shrunk", TRAINING_SET_SQL)
 PREDICT_LINEAR_SOS_SQL = _linear_sql(SOS_RATINGS_SQL, "rating_sos", _SOS_TRAINING_SQL)
+
+RIDGE_COEFFICIENTS_SQL = f"""
+WITH f AS ({RIDGE_FIT_SQL} UNION ALL {RIDGE_FIT_SOS_SQL})
+SELECT rating_col, 'rating_diff' AS term, coef AS value FROM f
+UNION ALL SELECT rating_col, 'intercept', intercept FROM f
+"""
+
+UNRATED_MATCHUP_SIDES_SQL = f"""
+WITH t AS ({st.TEAMS_BY_ID_SQL}),
+s AS (SELECT match_id, 1 AS side, team1_id AS team_id, team1 AS team FROM matchups
+      UNION ALL SELECT match_id, 2, team2_id, team2 FROM matchups),
+f AS (SELECT s.*, EXISTS (SELECT 1 FROM t WHERE t.team = {_trim_sql("s.team")}) AS name_found,
+             EXISTS (SELECT 1 FROM t WHERE t.team_id = s.team_id) AS id_found FROM s)
+SELECT match_id, side, team_id, team, name_found, id_found FROM f WHERE NOT name_found OR NOT id_found
+"""
+
+ORDERS_LEAGUE_RIDGE_SQL = (
+    f"WITH games AS ({ORDERS_LEAGUE_GAMES_SQL}) SELECT n, coef, intercept, rmse, r2 FROM ("
+    + md.RIDGE_FROM_TRAINING_SQL.format(training=TRAINING_SET_SQL) + ")"
+)

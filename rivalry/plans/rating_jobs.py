@@ -15,6 +15,7 @@ from rivalry.operators import stats as st
 from rivalry.operators.team_rows import team_rows
 from rivalry.plans import league
 from rivalry.session import materialize
+from rivalry.sources.orders_league import ORDERS_LEAGUE_GAMES_SQL
 from rivalry.sources.orders_league import orders_league_games as build_orders_league
 from rivalry.sources.tables import League
 
@@ -201,3 +202,38 @@ WITH a AS ({RANKINGS_SHRUNK_SQL}), b AS ({RANKINGS_SOS_SQL})
 SELECT a.team_id, a.Team, a.Rank AS rank_shrunk, b.Rank AS rank_sos, a.Rank - b.Rank AS shift
 FROM a JOIN b USING (team_id)
 """
+
+_ID_EDGES_SQL = ("SELECT home_id AS team_id, away_id AS opp FROM games WHERE home_id IS NOT NULL AND away_id IS NOT NULL "
+                 "UNION ALL SELECT away_id, home_id FROM games WHERE home_id IS NOT NULL AND away_id IS NOT NULL")
+
+OPPONENT_STRENGTH_SQL = f"""
+WITH b AS ({SHRUNK_RATINGS_SQL}), e AS ({_ID_EDGES_SQL}),
+m AS (SELECT e.team_id, count(*) AS n, avg(o.rating_shrunk) AS m FROM e JOIN b o ON o.team_id = e.opp GROUP BY e.team_id)
+SELECT b.team_id, coalesce(m.n, 0) AS n_rated_games, m.m AS opp_mean,
+       b.rating_shrunk + 0.3 * coalesce(m.m, 0.0) AS rating_sos_1
+FROM b LEFT JOIN m ON m.team_id = b.team_id
+"""
+
+
+def sos_by_name_sql(weight: float = 0.3, rounds: int = 5) -> str:
+    """Schedule strength with teams and opponents keyed by exact (non-blank) name."""
+    nb = st.not_blank_sql
+    ctes = [
+        f"b AS (SELECT team, games_played, rating_shrunk AS b FROM ({SHRUNK_BY_NAME_SQL}))",
+        f"e AS (SELECT home_team AS team, away_team AS opp FROM games WHERE {nb('home_team')} AND {nb('away_team')}"
+        f" UNION ALL SELECT away_team, home_team FROM games WHERE {nb('home_team')} AND {nb('away_team')})",
+        "s0 AS (SELECT team, b AS s FROM b)",
+    ]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"s{k} AS (SELECT b.team, b.b + {float(weight)} * coalesce(m.m, 0.0) AS s FROM b LEFT JOIN "
+            f"(SELECT e.team, avg(p.s) AS m FROM e JOIN s{k - 1} p ON p.team = e.opp GROUP BY e.team) m "
+            f"ON m.team = b.team)"
+        )
+    return ("WITH " + ",\n".join(ctes) +
+            f"\nSELECT b.team, b.games_played, b.b AS rating_shrunk, s{rounds}.s AS rating_sos "
+            f"FROM b JOIN s{rounds} ON s{rounds}.team = b.team")
+
+
+RATINGS_BY_NAME_SQL = sos_by_name_sql()
+ORDERS_LEAGUE_RANKINGS_SQL = f"WITH games AS ({ORDERS_LEAGUE_GAMES_SQL}) SELECT * FROM ({RANKINGS_SHRUNK_SQL})"

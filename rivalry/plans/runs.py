@@ -249,3 +249,25 @@ def rankings_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work_dir(spark, 'rankings_export')}/rankings"
     write_rankings(rk.build_rankings(league.shrunk_ratings(lg.games())), path)
     return read_rankings(spark, path)
+
+
+# ---- DuckDB oracles (views: games, matchups): what each run returns -------------------
+
+def _oracles():
+    from rivalry.plans import model_jobs, rating_jobs
+
+    rankings = f"SELECT Rank, Team, Rating FROM ({rating_jobs.RANKINGS_SHRUNK_SQL})"
+    history = " UNION ALL ".join(
+        f"SELECT '{stamp}' AS run_id, * FROM ({model_jobs.PREDICT_BASELINE_SHRUNK_SQL})"
+        for stamp in sorted(set(PUBLISH_HISTORY_STAMPS)))
+    return (model_jobs.PREDICT_BASELINE_SHRUNK_SQL, model_jobs.PREDICT_BASELINE_SOS_SQL,
+            model_jobs.PREDICT_LINEAR_SHRUNK_SQL, model_jobs.PREDICT_LINEAR_SOS_SQL, history, rankings)
+
+
+(BASELINE_RUN_SQL, BASELINE_SOS_RUN_SQL, LINEAR_SHRUNK_RUN_SQL, LINEAR_SOS_RUN_SQL,
+ PUBLISH_HISTORY_SQL, RANKINGS_EXPORT_ROUNDTRIP_SQL) = _oracles()
+
+RUN_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM games) AS n_games, (SELECT count(*) FROM matchups) AS n_matchups,
+       (SELECT count(DISTINCT t) FROM (SELECT home_id AS t FROM games UNION ALL SELECT away_id FROM games)) AS n_teams_ranked
+"""

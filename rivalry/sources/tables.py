@@ -83,6 +83,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path for a file stream over a table, whether it is one parquet file or a folder of them.
+
+    The file stream source only accepts folders or globs, so the table name is
+    given as a one-character glob that matches exactly that path.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_games(spark: SparkSession, path: str) -> DataFrame:
     """Games log with the declared schema; stops if a team or score column is missing."""
     return _read(spark, path, GAMES_SCHEMA, GAMES_REQUIRED, "games")
