@@ -14,7 +14,7 @@ from rivalry.operators import predict as pr
 from rivalry.operators import stats as st
 from rivalry.operators.team_rows import team_rows
 from rivalry.plans import league
-from rivalry.plans.rating_jobs import SHRUNK_RATINGS_SQL, SOS_RATINGS_SQL, orders_league_games
+from rivalry.plans.rating_jobs import SHRUNK_BY_NAME_SQL, SHRUNK_RATINGS_SQL, SOS_RATINGS_SQL, orders_league_games
 from rivalry.session import materialize
 from rivalry.sources.orders_league import ORDERS_LEAGUE_GAMES_SQL
 from rivalry.sources.tables import League
@@ -127,6 +127,13 @@ def predict_baseline_sos(spark: SparkSession, root: str) -> DataFrame:
     return pr.predict_baseline(lg.matchups(), league.full_ratings(lg.games()), "rating_sos")
 
 
+def predict_baseline_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Winner and margin from shrunk ratings keyed by exact name, as for games files without ids."""
+    lg = League(spark, root)
+    ratings = league.shrunk_ratings(lg.games(), key="team").withColumn("team_id", F.lit(None).cast("bigint"))
+    return pr.predict_baseline(lg.matchups(), ratings, "rating_shrunk")
+
+
 def _predict_linear(spark: SparkSession, root: str, rating_col: str) -> DataFrame:
     lg = League(spark, root)
     games = lg.games()
@@ -237,3 +244,6 @@ ORDERS_LEAGUE_RIDGE_SQL = (
     f"WITH games AS ({ORDERS_LEAGUE_GAMES_SQL}) SELECT n, coef, intercept, rmse, r2 FROM ("
     + md.RIDGE_FROM_TRAINING_SQL.format(training=TRAINING_SET_SQL) + ")"
 )
+
+PREDICT_BASELINE_BY_NAME_SQL = _baseline_sql(
+    f"SELECT team, 0::BIGINT AS team_id, rating_shrunk FROM ({SHRUNK_BY_NAME_SQL})", "rating_shrunk")

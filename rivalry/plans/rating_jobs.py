@@ -123,6 +123,12 @@ def rankings_by_name(spark: SparkSession, root: str) -> DataFrame:
     return rk.build_rankings_by_name(league.shrunk_ratings(League(spark, root).games(), key="team"))
 
 
+def rankings_sos_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Teams keyed by exact name ranked by schedule-adjusted rating, as for games files without ids."""
+    ratings = league.full_ratings(League(spark, root).games(), key="team")
+    return rk.build_rankings_by_name(ratings, "rating_sos")
+
+
 def season_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Teams ranked within each season by that season's shrunk rating."""
     ratings = league.shrunk_ratings(League(spark, root).games(), by=("season",))
@@ -237,3 +243,8 @@ def sos_by_name_sql(weight: float = 0.3, rounds: int = 5) -> str:
 
 RATINGS_BY_NAME_SQL = sos_by_name_sql()
 ORDERS_LEAGUE_RANKINGS_SQL = f"WITH games AS ({ORDERS_LEAGUE_GAMES_SQL}) SELECT * FROM ({RANKINGS_SHRUNK_SQL})"
+
+RANKINGS_SOS_BY_NAME_SQL = (
+    "SELECT row_number() OVER (ORDER BY round(rating_sos, 9) DESC, team ASC) AS Rank, team AS Team, "
+    f"rating_sos AS Rating FROM ({RATINGS_BY_NAME_SQL})"
+)
