@@ -78,6 +78,20 @@ def outcome(game_id: Column, team1: Column, team2: Column, margin: Column) -> li
     ]
 
 
+def signed_margin(predictions: DataFrame) -> DataFrame:
+    """Recompute ``Team1_WinMargin`` from ``PredictedWinner`` and ``PredictedMargin``.
+
+    Positive when the winner is team 1, negative otherwise, ``-0.0`` written as
+    ``0.0``.  An existing ``Team1_WinMargin`` is always replaced, so a stale or
+    empty column carried from the input never survives.
+    """
+    if "PredictedMargin" not in predictions.columns:
+        raise ValueError(f"predictions need PredictedMargin; found {predictions.columns}")
+    pm = F.col("PredictedMargin")
+    signed = F.when(F.col("PredictedWinner") == F.col("Team1"), pm).otherwise(-pm) + F.lit(0.0)
+    return predictions.withColumn("Team1_WinMargin", signed)
+
+
 def predict_baseline(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
                      key: str = "team_id", by: tuple[str, ...] = ()) -> DataFrame:
     """Neutral-site prediction: margin = team1 rating - team2 rating, looked up by trimmed name."""

@@ -98,11 +98,12 @@ def sos_rounds(
     number of rounds, so a grid of weights and round counts costs one pass per
     round rather than one job per setting.  ``base`` holds
     ``(*by, key, rating_shrunk)``, optionally with a ``variant`` column when
-    the shrunk rating itself differs between variants.  With ``trace`` every
+    the shrunk rating itself differs between variants; it is read every round,
+    so pass a written (checkpointed) table.  With ``trace`` every
     round 0..sos_iters of every variant is returned.  Strengths are
     checkpointed every ``checkpoint_every`` rounds and whenever a variant
-    finishes, so the plan and the recomputation after a lost executor stay
-    bounded.
+    finishes before the last round, so the plan and the recomputation after a
+    lost executor stay bounded.
     """
     keys = [*by, key]
     opp_keys = [*by, "opp"]
@@ -147,7 +148,8 @@ def sos_rounds(
                             F.col("b") + F.col("sos_weight") * F.coalesce(F.col("opp_mean"), F.lit(0.0)))
                 .drop("opp_mean")
             )
-            if trace or k in finishing or k % checkpoint_every == 0:
+            last = k == max_rounds and not trace
+            if not last and (trace or k in finishing or k % checkpoint_every == 0):
                 strengths = materialize(strengths)
             if trace or k in finishing:
                 snapshots.append(
