@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivalry.operators import predict as pr
 from rivalry.operators import ranking as rk
@@ -23,6 +24,19 @@ from rivalry.sources import uploads as up
 from rivalry.sources.tables import League
 
 
+FILE_RANKINGS_SCHEMA = T.StructType([
+    T.StructField("Rank", T.LongType()), T.StructField("team_id", T.LongType()),
+    T.StructField("Team", T.StringType()), T.StructField("Rating", T.DoubleType()),
+    T.StructField("file_id", T.LongType()),
+])
+BATCH_PREDICTIONS_SCHEMA = T.StructType([
+    T.StructField("GameID", T.StringType()), T.StructField("Team1", T.StringType()),
+    T.StructField("Team2", T.StringType()), T.StructField("PredictedWinner", T.StringType()),
+    T.StructField("PredictedMargin", T.DoubleType()), T.StructField("Team1_WinMargin", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return up.clean_lines(League(spark, root).upload_lines())
 
@@ -110,17 +124,18 @@ def batch_predictions(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def upload_file_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Teams of every accepted training file ranked by shrunk rating; one rankings table per file."""
     path = f"{work_dir(spark, 'upload_file_rankings')}/rankings"
-    file_rankings(League(spark, root).upload_lines()).write.partitionBy("file_id").parquet(path)
-    return spark.read.parquet(path).select(
-        F.col("file_id").cast("bigint"), "Rank", "team_id", "Team", "Rating")
+    # rebalance: one file set per folder without one task per folder (AQE splits a large one)
+    file_rankings(League(spark, root).upload_lines()).hint("rebalance", "file_id") \
+        .write.partitionBy("file_id").parquet(path)
+    return spark.read.schema(FILE_RANKINGS_SCHEMA).parquet(path).select(
+        "file_id", "Rank", "team_id", "Team", "Rating")
 
 
 def upload_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """The default run for every runnable folder; rankings and predictions written per folder."""
     out = work_dir(spark, "upload_batch_run")
     rankings, predictions = batch_predictions(League(spark, root).upload_lines())
-    rankings.write.partitionBy("batch_id").parquet(f"{out}/rankings")
-    predictions.write.partitionBy("batch_id").parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions").select(
-        F.col("batch_id").cast("bigint"), F.col("GameID").cast("string"), "Team1", "Team2",
-        "PredictedWinner", "PredictedMargin", "Team1_WinMargin")
+    rankings.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/rankings")
+    predictions.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/predictions")
+    return spark.read.schema(BATCH_PREDICTIONS_SCHEMA).parquet(f"{out}/predictions").select(
+        "batch_id", "GameID", "Team1", "Team2", "PredictedWinner", "PredictedMargin", "Team1_WinMargin")
