@@ -23,19 +23,21 @@ RIDGE_PENALTY = 1.0
 
 
 def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                 by: tuple[str, ...] = ()) -> DataFrame:
+                 by: tuple[str, ...] = (), key: str = "team_id") -> DataFrame:
     """One row per game: ``*by, game_id, home_id, away_id, rating_diff, margin``.
 
-    ``rating_diff`` is the home minus away rating when both ids are known and
-    rated, else 0.0; ``margin`` is home minus away points, null if a score is missing.
+    ``rating_diff`` is the home minus away rating when both sides are known and
+    rated, else 0.0; ``margin`` is home minus away points, null if a score is
+    missing.  With ``key='team'`` sides are matched by exact name instead of id.
     """
-    r = ratings.select(*by, "team_id", F.col(rating_col).alias("_r"))
-    home = r.select(*by, F.col("team_id").alias("home_id"), F.col("_r").alias("_r_home"))
-    away = r.select(*by, F.col("team_id").alias("away_id"), F.col("_r").alias("_r_away"))
+    home_key, away_key = ("home_id", "away_id") if key == "team_id" else ("home_team", "away_team")
+    r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
+    home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("_r_home"))
+    away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("_r_away"))
     return (
-        games.select(*by, "game_id", "home_id", "away_id", "home_pts", "away_pts")
-        .join(home, [*by, "home_id"], "left")
-        .join(away, [*by, "away_id"], "left")
+        games.select(*by, "game_id", "home_id", "away_id", "home_team", "away_team", "home_pts", "away_pts")
+        .join(home, [*by, home_key], "left")
+        .join(away, [*by, away_key], "left")
         .select(
             *by, "game_id", "home_id", "away_id",
             F.coalesce(F.col("_r_home") - F.col("_r_away"), F.lit(0.0)).alias("rating_diff"),

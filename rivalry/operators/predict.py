@@ -55,13 +55,18 @@ def name_lookup(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rati
 
 
 def id_features(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                by: tuple[str, ...] = ()) -> DataFrame:
-    """Matchups with ``rating_diff`` = rating(team1_id) - rating(team2_id), 0.0 if either is unknown."""
-    r = ratings.select(*by, "team_id", F.col(rating_col).alias("_r"))
-    one = r.select(*by, F.col("team_id").alias("team1_id"), F.col("_r").alias("_r1"))
-    two = r.select(*by, F.col("team_id").alias("team2_id"), F.col("_r").alias("_r2"))
+                by: tuple[str, ...] = (), key: str = "team_id") -> DataFrame:
+    """Matchups with ``rating_diff`` = rating(team 1) - rating(team 2), 0.0 if either is unknown.
+
+    Sides are looked up by id, or with ``key='team'`` by their exact, untrimmed
+    names (games files without ids).
+    """
+    one_key, two_key = ("team1_id", "team2_id") if key == "team_id" else ("team1", "team2")
+    r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
+    one = r.select(*by, F.col("_k").alias(one_key), F.col("_r").alias("_r1"))
+    two = r.select(*by, F.col("_k").alias(two_key), F.col("_r").alias("_r2"))
     return (
-        matchups.join(one, [*by, "team1_id"], "left").join(two, [*by, "team2_id"], "left")
+        matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
         .withColumn("rating_diff", F.coalesce(F.col("_r1") - F.col("_r2"), F.lit(0.0)))
         .drop("_r1", "_r2")
     )
@@ -101,13 +106,13 @@ def predict_baseline(matchups: DataFrame, ratings: DataFrame, rating_col: str =
 
 
 def predict_linear(matchups: DataFrame, ratings: DataFrame, fit: DataFrame,
-                   rating_col: str = "rating_shrunk", by: tuple[str, ...] = ()) -> DataFrame:
+                   rating_col: str = "rating_shrunk", by: tuple[str, ...] = (), key: str = "team_id") -> DataFrame:
     """Ridge prediction: margin = intercept + coef * rating_diff, the difference looked up by id.
 
     ``fit`` holds one model row (per ``by`` group); without groups it is
     broadcast, a size fixed at one row.
     """
-    features = id_features(matchups, ratings, rating_col, by)
+    features = id_features(matchups, ratings, rating_col, by, key)
     model = fit.select(*by, "coef", "intercept")
     scored = features.join(model, list(by), "left") if by else features.crossJoin(F.broadcast(model.limit(1)))
     margin = F.col("intercept") + F.col("coef") * F.col("rating_diff")

@@ -95,21 +95,31 @@ def summary_row(games: DataFrame, matchups: DataFrame, rankings: DataFrame) -> D
     )
 
 
-def run(games: DataFrame, matchups: DataFrame, settings: RunSettings = RunSettings()) -> RunOutputs:
-    """Rate, rank and predict with one set of settings; nothing is written."""
+def run(games: DataFrame, matchups: DataFrame, settings: RunSettings = RunSettings(),
+        key: str = "team_id") -> RunOutputs:
+    """Rate, rank and predict with one set of settings; nothing is written.
+
+    ``key='team'`` runs in name mode, as for a games file without id columns:
+    teams are keyed by exact name, rankings have no ids, and the linear model
+    looks matchup sides up by their exact (untrimmed) names.
+    """
     problems = settings.problems()
     if problems:
         raise ValueError(f"invalid run settings {problems}: {settings}")
     col = settings.rating_col
     ratings = materialize(league.ratings_for(
-        games, col, settings.alpha, settings.sos_weight, settings.sos_iters))
-    rankings = rk.build_rankings(ratings, col)
+        games, col, settings.alpha, settings.sos_weight, settings.sos_iters, key=key))
+    if key == "team":
+        ratings = ratings.withColumn("team_id", F.lit(None).cast("bigint"))
+        rankings = rk.build_rankings_by_name(ratings, col)
+    else:
+        rankings = rk.build_rankings(ratings, col)
     fit = None
     if settings.model_type == "baseline":
         predictions = pr.predict_baseline(matchups, ratings, col)
     else:
-        fit = md.ridge_fit(md.training_set(games, ratings, col)).withColumn("rating_col", F.lit(col))
-        predictions = pr.predict_linear(matchups, ratings, fit, col)
+        fit = md.ridge_fit(md.training_set(games, ratings, col, key=key)).withColumn("rating_col", F.lit(col))
+        predictions = pr.predict_linear(matchups, ratings, fit, col, key=key)
     return RunOutputs(ratings, rankings, predictions, summary_row(games, matchups, rankings), fit)
 
 

@@ -106,3 +106,14 @@ def test_swapping_sides_negates_the_baseline_margin(small_games, small_matchups,
     b = by_key(pr.name_lookup(swapped, ratings), "match_id")
     for m in a:
         assert a[m]["team1_rating"] - a[m]["team2_rating"] == pytest.approx(-(b[m]["team1_rating"] - b[m]["team2_rating"]))
+
+
+def test_linear_run_in_name_mode_does_not_trim(small_games, small_matchups):
+    from rivalry.plans import runs
+    games = small_games.withColumn("home_id", F.lit(None).cast("bigint")).withColumn("away_id", F.lit(None).cast("bigint"))
+    out = runs.run(games, small_matchups, runs.RunSettings(model_type="linear"), key="team")
+    rows = by_key(out.predictions, "GameID")
+    for match in (101, 102, 103, 104):
+        assert rows[match]["Team1_WinMargin"] == pytest.approx(PREDICTED[match][2], abs=1e-9)
+    assert rows[105]["Team1_WinMargin"] == pytest.approx(-3.46)
+    assert out.rankings.orderBy("Rank").first().Team == "Ash"
