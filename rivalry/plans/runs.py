@@ -15,7 +15,7 @@ Stamps have the form ``yyyyMMdd_HHmmss``.  Rankings do not depend on the model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,7 +79,6 @@ class RunOutputs:
     predictions: DataFrame
     summary: DataFrame
     fit: DataFrame | None = None
-    tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def run_stamp(now: datetime | None = None) -> str:
