@@ -14,7 +14,13 @@ from rivalry.operators import predict as pr
 from rivalry.operators import stats as st
 from rivalry.operators.team_rows import team_rows
 from rivalry.plans import league
-from rivalry.plans.rating_jobs import SHRUNK_BY_NAME_SQL, SHRUNK_RATINGS_SQL, SOS_RATINGS_SQL, orders_league_games
+from rivalry.plans.rating_jobs import (
+    SEASON_SHRUNK_SQL,
+    SHRUNK_BY_NAME_SQL,
+    SHRUNK_RATINGS_SQL,
+    SOS_RATINGS_SQL,
+    orders_league_games,
+)
 from rivalry.session import materialize
 from rivalry.sources.orders_league import ORDERS_LEAGUE_GAMES_SQL
 from rivalry.sources.tables import League
@@ -247,3 +253,40 @@ ORDERS_LEAGUE_RIDGE_SQL = (
 
 PREDICT_BASELINE_BY_NAME_SQL = _baseline_sql(
     f"SELECT team, 0::BIGINT AS team_id, rating_shrunk FROM ({SHRUNK_BY_NAME_SQL})", "rating_shrunk")
+
+
+def _seasons_sql(sql: str, condition: str) -> str:
+    """Run ``sql`` over the games rows that satisfy ``condition`` (a CTE shadows the games view)."""
+    return f"SELECT * FROM (WITH games AS (SELECT * FROM games WHERE {condition}) SELECT * FROM ({sql}))"
+
+
+_TRAIN_SEASONS = f"season <= {HOLDOUT_LAST_TRAINING_SEASON}"
+HOLDOUT_BACKTEST_SQL = f"""
+WITH r AS ({_seasons_sql(SHRUNK_RATINGS_SQL, _TRAIN_SEASONS)}),
+f AS ({_seasons_sql(md.RIDGE_FROM_TRAINING_SQL.format(training=TRAINING_SET_SQL), _TRAIN_SEASONS)}),
+t AS (SELECT g.home_pts - g.away_pts AS margin, coalesce(h.rating_shrunk - a.rating_shrunk, 0.0) AS x
+      FROM games g LEFT JOIN r h ON h.team_id = g.home_id LEFT JOIN r a ON a.team_id = g.away_id
+      WHERE g.season = {HOLDOUT_TEST_SEASON} AND g.home_pts IS NOT NULL AND g.away_pts IS NOT NULL),
+p AS (SELECT margin, 'baseline' AS model, x AS pred FROM t
+      UNION ALL SELECT margin, 'linear', (SELECT intercept FROM f) + (SELECT coef FROM f) * x FROM t)
+SELECT model, count(*) AS n_test, avg(abs(margin - pred)) AS mae,
+       count(*) FILTER (WHERE margin <> 0) AS n_decided,
+       (count(*) FILTER (WHERE margin <> 0 AND (pred >= 0) = (margin > 0)))::DOUBLE
+         / nullif(count(*) FILTER (WHERE margin <> 0), 0) AS winner_accuracy
+FROM p GROUP BY model
+"""
+
+RIDGE_FIT_BY_SEASON_SQL = f"""
+WITH r AS ({SEASON_SHRUNK_SQL}),
+t AS (SELECT g.season, coalesce(h.rating_shrunk - a.rating_shrunk, 0.0) AS x, g.home_pts - g.away_pts AS y
+      FROM games g LEFT JOIN r h ON h.season = g.season AND h.team_id = g.home_id
+                   LEFT JOIN r a ON a.season = g.season AND a.team_id = g.away_id),
+f AS (SELECT season, count(y) AS n, regr_sxy(y, x) / (regr_sxx(y, x) + 1.0) AS coef,
+             regr_avgy(y, x) AS my, regr_avgx(y, x) AS mx, regr_syy(y, x) AS syy
+      FROM t WHERE y IS NOT NULL GROUP BY season),
+e AS (SELECT f.season, sum(pow(t.y - (f.my - f.coef * f.mx) - f.coef * t.x, 2)) AS sse
+      FROM f JOIN t ON t.season = f.season AND t.y IS NOT NULL GROUP BY f.season)
+SELECT f.season, f.n, f.coef, f.my - f.coef * f.mx AS intercept, sqrt(e.sse / f.n) AS rmse,
+       CASE WHEN f.syy = 0 THEN 1.0 ELSE 1 - e.sse / f.syy END AS r2
+FROM f JOIN e ON e.season = f.season
+"""

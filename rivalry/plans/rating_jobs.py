@@ -248,3 +248,36 @@ RANKINGS_SOS_BY_NAME_SQL = (
     "SELECT row_number() OVER (ORDER BY round(rating_sos, 9) DESC, team ASC) AS Rank, team AS Team, "
     f"rating_sos AS Rating FROM ({RATINGS_BY_NAME_SQL})"
 )
+
+SEASON_SHRUNK_SQL = (
+    "SELECT season, team_id, team, games_played, (games_played / (games_played + 5.0)) * avg_margin AS rating_shrunk "
+    f"FROM ({st.TEAM_STATS_BY_SEASON_SQL})"
+)
+
+
+def season_sos_sql(weight: float = 0.3, rounds: int = 5) -> str:
+    """Schedule strength within each season: opponents' strengths come from the same season."""
+    ctes = [
+        f"b AS (SELECT season, team_id, team, games_played, rating_shrunk AS b FROM ({SEASON_SHRUNK_SQL}))",
+        "e AS (SELECT season, home_id AS team_id, away_id AS opp FROM games WHERE home_id IS NOT NULL AND away_id IS NOT NULL"
+        " UNION ALL SELECT season, away_id, home_id FROM games WHERE home_id IS NOT NULL AND away_id IS NOT NULL)",
+        "s0 AS (SELECT season, team_id, b AS s FROM b)",
+    ]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"s{k} AS (SELECT b.season, b.team_id, b.b + {float(weight)} * coalesce(m.m, 0.0) AS s FROM b LEFT JOIN "
+            f"(SELECT e.season, e.team_id, avg(p.s) AS m FROM e JOIN s{k - 1} p "
+            f"ON p.season = e.season AND p.team_id = e.opp GROUP BY e.season, e.team_id) m "
+            f"ON m.season = b.season AND m.team_id = b.team_id)"
+        )
+    return ("WITH " + ",\n".join(ctes) +
+            f"\nSELECT b.season, b.team_id, b.team, b.games_played, b.b AS rating_shrunk, s{rounds}.s AS rating_sos "
+            f"FROM b JOIN s{rounds} ON s{rounds}.season = b.season AND s{rounds}.team_id = b.team_id")
+
+
+SEASON_RATINGS_SQL = season_sos_sql()
+SEASON_RANKINGS_SQL = (
+    "SELECT season, row_number() OVER (PARTITION BY season ORDER BY round(rating_shrunk, 9) DESC, "
+    "team ASC NULLS LAST, team_id ASC) AS Rank, team_id, team AS Team, rating_shrunk AS Rating "
+    f"FROM ({SEASON_SHRUNK_SQL})"
+)
