@@ -35,7 +35,7 @@ def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating
     home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("_r_home"))
     away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("_r_away"))
     return (
-        games.select(*by, "game_id", "home_id", "away_id", "home_team", "away_team", "home_pts", "away_pts")
+        games.select(*by, *dict.fromkeys(["game_id", "home_id", "away_id", home_key, away_key, "home_pts", "away_pts"]))
         .join(home, [*by, home_key], "left")
         .join(away, [*by, away_key], "left")
         .select(
