@@ -72,15 +72,24 @@ def _finish_stats(partials: DataFrame) -> DataFrame:
     return partials.select("team_id", F.col("_name.team").alias("team"), *st.final_measures())
 
 
-def start_team_stats(games: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the per-team statistics table under ``out_dir``; returns the running query."""
+def start_team_stats(games: DataFrame, out_dir: str, trigger: dict | None = None,
+                     compact_every: int = 20) -> StreamingQuery:
+    """Maintain the per-team statistics table under ``out_dir``; returns the running query.
+
+    Each batch appends the teams it changed; every ``compact_every`` batches the
+    current table is written as a new base, so reading it never scans the whole log.
+    """
+    table = f"{out_dir}/team_stats"
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(_finish_stats(batch), f"{out_dir}/team_stats_log", batch_id)
+        sinks.write_batch(_finish_stats(batch), f"{table}/log", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            sinks.compact_upsert_log(batch.sparkSession, table, TEAM_STATS_SCHEMA, ["team_id"], batch_id)
     return _start(_team_partials(games), "update", upsert, f"{out_dir}/_checkpoint", trigger)
 
 
 def current_team_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.upsert_log_current(spark, f"{out_dir}/team_stats_log", TEAM_STATS_SCHEMA, ["team_id"])
+    return sinks.upsert_log_current(spark, f"{out_dir}/team_stats", TEAM_STATS_SCHEMA, ["team_id"])
 
 
 def current_shrunk_ratings(spark: SparkSession, out_dir: str, alpha: float = rt.DEFAULT_ALPHA) -> DataFrame:

@@ -56,6 +56,17 @@ def test_stream_survives_restart_and_equals_batch(spark, scratch, kind):
         assert _rows(ls.current_sos(spark, out), cols) == _rows(league.full_ratings(games), cols)
 
 
+def test_compacted_team_stats_equal_batch(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i in range(3):
+        _drop(spark, landing, i)
+    ls.start_team_stats(ls.read_games_stream(spark, f"{landing}/*", max_files_per_trigger=1), out,
+                        compact_every=2).awaitTermination()
+    cols = ["team_id", "team", "games_played", "wins", "avg_margin", "home_avg_margin", "away_avg_margin"]
+    assert _rows(ls.current_team_stats(spark, out), cols) == _rows(league.team_table(_all_games(spark)), cols)
+    assert spark.read.parquet(f"{out}/team_stats/base/commits").count() == 1
+
+
 def test_upload_stream_waits_for_late_headers(spark, scratch):
     # made-up upload: the data lines of file 1 arrive one drop before its header
     files = [
