@@ -55,3 +55,39 @@ def salt_dim(dim: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_N_SALTS), F.lit(1)) - 1)))
         .drop(_N_SALTS)
     )
+
+
+def hot_keys_from_counts(dim: DataFrame, key: str, count_col: str, splits: int | None = None,
+                         min_rows: int = 100_000) -> DataFrame | None:
+    """Hot keys found from a per-key row count the dimension already carries.
+
+    When ``count_col`` bounds how many fact rows share a key (a team's games
+    bound its rows on either side of a games table), hot keys come from the
+    dimension alone, without another pass over the facts.  Returns a broadcast
+    table ``(key, _n_salts)`` or None when nothing is hot; it has at most
+    ``splits`` rows because the counts sum to at most the fact rows.
+    """
+    splits = splits or default_splits(dim)
+    total = dim.agg(F.sum(count_col).alias("_total"))
+    threshold = F.greatest(F.ceil(F.col("_total") / F.lit(splits)), F.lit(min_rows))
+    hot = (dim.crossJoin(F.broadcast(total)).filter(F.col(count_col) > threshold)
+           .select(key, F.ceil(F.col(count_col) / threshold).cast("int").alias(_N_SALTS)))
+    rows = hot.collect()  # bounded by `splits`
+    if not rows:
+        return None
+    return F.broadcast(dim.sparkSession.createDataFrame(rows, hot.schema))
+
+
+def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, hot: DataFrame | None,
+                  spread: str, how: str = "left") -> DataFrame:
+    """``facts`` joined with one-row-per-key ``dim``; hot keys spread over several tasks.
+
+    Fact rows of a hot key are split by a hash of ``spread`` and the key's
+    dimension row is copied once per split; cold keys join as usual.
+    """
+    if hot is None:
+        return facts.join(dim.withColumnRenamed(dim_key, fact_key), fact_key, how)
+    keyed_hot = hot.withColumnRenamed(hot.columns[0], fact_key)
+    salted_facts = salt_facts(facts, keyed_hot, [fact_key], spread)
+    salted_dim = salt_dim(dim.withColumnRenamed(dim_key, fact_key), keyed_hot, [fact_key])
+    return salted_facts.join(salted_dim, [fact_key, SALT], how).drop(SALT)

@@ -144,3 +144,13 @@ def test_scan_prunes_columns(spark, data_root):
     games = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
     plan = _plan(league.team_table(games))
     assert "notes" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_salted_training_set_equals_plain(spark, data_root):
+    from rivalry.operators import model as md
+    games = spark.read.parquet(f"{data_root}/sf0.001/games.parquet")
+    ratings = league.shrunk_ratings(games)
+    cols = ["game_id", "home_id", "away_id", "rating_diff", "margin"]
+    plain = sorted(tuple(r) for r in md.training_set(games, ratings).select(*cols).collect())
+    salted = sorted(tuple(r) for r in md.training_set(games, ratings, hot_rows=1).select(*cols).collect())
+    assert salted == plain and len(plain) == games.count()
