@@ -68,3 +68,19 @@ def test_invalid_requests_name_their_settings(spark, data_root):
     rows = {r.request_id: r.reasons for r in requests.invalid_run_requests(spark, f"{data_root}/sf0.001").collect()}
     assert rows[5014] == ["model_type"] and rows[5017] == ["alpha"] and rows[5018] == ["sos_iters"]
     assert 5020 in rows and rows[5020] == ["rating_col"]
+
+
+def test_all_requests_at_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    games = spark.read.parquet(f"{root}/games.parquet")
+    matchups = spark.read.parquet(f"{root}/matchups.parquet")
+    reqs = spark.read.parquet(f"{root}/run_requests.parquet")
+    batched = requests.requested_predictions(games, matchups, reqs)
+    per_request = {}
+    for r in batched.collect():
+        per_request.setdefault(r.request_id, []).append(tuple(r)[1:])
+    n = matchups.count()
+    assert len(per_request) == 14 and all(len(v) == n for v in per_request.values())
+    assert sorted(per_request[5013]) == sorted(per_request[5001]) == sorted(per_request[5019])
+    single = runs.run(games, matchups, runs.RunSettings(rating_col="rating_sos", sos_iters=20)).predictions
+    assert sorted(per_request[5010]) == sorted(tuple(x) for x in single.collect())
