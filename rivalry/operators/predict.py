@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rivalry.functions.numbers import round_half_even_2
 from rivalry.functions.text import strip_ws
+from rivalry.operators import skew
 
 PREDICTION_COLUMNS = ["GameID", "Team1", "Team2", "PredictedWinner", "PredictedMargin", "Team1_WinMargin"]
 
@@ -36,38 +37,56 @@ def ratings_by_team_name(ratings: DataFrame, rating_col: str, key: str = "team_i
     return named.select(*by, F.col("team").alias("_name"), F.col(rating_col).alias("_rating"))
 
 
-def _lookup(df: DataFrame, names: DataFrame, side: str, by: tuple[str, ...]) -> DataFrame:
+def _hot_sides(matchups: DataFrame, one: Column, two: Column, hot_rows: int) -> DataFrame | None:
+    """Lookup keys that many matchups share, over both sides in one pass (None when none is hot)."""
+    keys = matchups.select(F.explode(F.array(one, two)).alias("_key"))
+    return skew.find_hot(keys, "_key", min_rows=hot_rows)
+
+
+def _lookup(df: DataFrame, names: DataFrame, side: str, by: tuple[str, ...], hot: DataFrame | None) -> DataFrame:
     probe = f"_{side}_probe"
     found = names.select(*by, F.col("_name").alias(probe), F.col("_rating").alias(f"{side}_rating"))
+    probed = df.withColumn(probe, strip_ws(F.col(side)))
+    if by or hot is None:
+        joined = probed.join(found, [*by, probe], "left")
+    else:
+        joined = skew.salted_lookup(probed, found, probe, probe, hot, "match_id")
     return (
-        df.withColumn(probe, strip_ws(F.col(side)))
-        .join(found, [*by, probe], "left")
-        .withColumn(f"{side}_rating", F.coalesce(F.col(f"{side}_rating"), F.lit(0.0)))
+        joined.withColumn(f"{side}_rating", F.coalesce(F.col(f"{side}_rating"), F.lit(0.0)))
         .drop(probe)
     )
 
 
 def name_lookup(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                key: str = "team_id", by: tuple[str, ...] = ()) -> DataFrame:
-    """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name (0.0 if unknown)."""
+                key: str = "team_id", by: tuple[str, ...] = (), hot_rows: int = 100_000) -> DataFrame:
+    """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name (0.0 if unknown).
+
+    Without groups, names that a large share of matchups look up are salted.
+    """
     names = ratings_by_team_name(ratings, rating_col, key, by)
-    return _lookup(_lookup(matchups, names, "team1", by), names, "team2", by)
+    hot = None if by else _hot_sides(matchups, strip_ws(F.col("team1")), strip_ws(F.col("team2")), hot_rows)
+    return _lookup(_lookup(matchups, names, "team1", by, hot), names, "team2", by, hot)
 
 
 def id_features(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                by: tuple[str, ...] = (), key: str = "team_id") -> DataFrame:
+                by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
     """Matchups with ``rating_diff`` = rating(team 1) - rating(team 2), 0.0 if either is unknown.
 
     Sides are looked up by id, or with ``key='team'`` by their exact, untrimmed
-    names (games files without ids).
+    names (games files without ids).  Without groups, hot sides are salted.
     """
     one_key, two_key = ("team1_id", "team2_id") if key == "team_id" else ("team1", "team2")
     r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
     one = r.select(*by, F.col("_k").alias(one_key), F.col("_r").alias("_r1"))
     two = r.select(*by, F.col("_k").alias(two_key), F.col("_r").alias("_r2"))
+    if by:
+        joined = matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
+    else:
+        hot = _hot_sides(matchups, F.col(one_key), F.col(two_key), hot_rows)
+        joined = skew.salted_lookup(matchups, one, one_key, one_key, hot, "match_id")
+        joined = skew.salted_lookup(joined, two, two_key, two_key, hot, "match_id")
     return (
-        matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
-        .withColumn("rating_diff", F.coalesce(F.col("_r1") - F.col("_r2"), F.lit(0.0)))
+        joined.withColumn("rating_diff", F.coalesce(F.col("_r1") - F.col("_r2"), F.lit(0.0)))
         .drop("_r1", "_r2")
     )
 

@@ -91,3 +91,12 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     salted_facts = salt_facts(facts, keyed_hot, [fact_key], spread)
     salted_dim = salt_dim(dim.withColumnRenamed(dim_key, fact_key), keyed_hot, [fact_key])
     return salted_facts.join(salted_dim, [fact_key, SALT], how).drop(SALT)
+
+
+def find_hot(facts: DataFrame, key: str, splits: int | None = None, min_rows: int = 100_000) -> DataFrame | None:
+    """``hot_keys`` of one column, collected (at most ``splits`` rows) and broadcast; None when nothing is hot."""
+    hot = hot_keys(facts.select(key), [key], splits, min_rows)
+    rows = hot.collect()  # bounded by `splits`
+    if not rows:
+        return None
+    return F.broadcast(facts.sparkSession.createDataFrame(rows, hot.schema))

@@ -154,3 +154,16 @@ def test_salted_training_set_equals_plain(spark, data_root):
     plain = sorted(tuple(r) for r in md.training_set(games, ratings).select(*cols).collect())
     salted = sorted(tuple(r) for r in md.training_set(games, ratings, hot_rows=1).select(*cols).collect())
     assert salted == plain and len(plain) == games.count()
+
+
+def test_salted_matchup_lookups_equal_plain(spark, data_root):
+    from rivalry.operators import predict as pr
+    root = f"{data_root}/odd"
+    games = spark.read.parquet(f"{root}/games.parquet")
+    matchups = spark.read.parquet(f"{root}/matchups.parquet")
+    ratings = league.shrunk_ratings(games)
+    for fn, cols in ((pr.name_lookup, ["match_id", "team1_rating", "team2_rating"]),
+                     (pr.id_features, ["match_id", "team1_id", "team2_id", "rating_diff"])):
+        plain = sorted(tuple(r) for r in fn(matchups, ratings).select(*cols).collect())
+        salted = sorted(tuple(r) for r in fn(matchups, ratings, hot_rows=1).select(*cols).collect())
+        assert salted == plain and len(plain) == matchups.count()
