@@ -13,8 +13,8 @@ column order and extra columns.  The ingest
    turning missing-value tokens into nulls and coercing numbers leniently.
 
 The layout is one row per file, so the only large join is lines with layouts on
-``file_id``; a file holding a large share of all lines is split by AQE's skew
-join.  Everything is a Spark expression; no line passes through Python.
+``file_id``; a file holding a large share of all lines is salted by line number,
+found from the line counts the layouts carry.  Everything is a Spark expression; no line passes through Python.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rivalry.functions.csvtext import csv_fields, missing_to_null, strip_carriage_return
 from rivalry.functions.numbers import lenient_double, lenient_integral
 from rivalry.functions.text import normalize_header
+from rivalry.operators import skew
 
 TRAIN_FILE = "Train.csv"
 # Matchup file names in the order a run prefers them.
@@ -106,13 +107,14 @@ def _required(kind: Column) -> Column:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file with its headers, a ``pos_<role>`` column per role, missing roles and id mode."""
+    """One row per file: headers, a ``pos_<role>`` column per role, missing roles, id mode and line count."""
     headers = file_headers(lines)
     roles = header_roles(headers)
     positions = roles.groupBy("file_id").agg(
         *[F.max(F.when(F.col("role") == r, F.col("position"))).alias(f"pos_{r}") for r in ALL_ROLES]
     )
-    layout = headers.join(positions, "file_id", "left")
+    line_counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    layout = headers.join(positions, "file_id", "left").join(line_counts, "file_id", "left")
     found = F.array_compact(F.array(*[F.when(F.col(f"pos_{r}").isNotNull(), F.lit(r)) for r in ALL_ROLES]))
     missing = F.array_sort(F.array_except(_required(F.col("kind")), found))
     id_mode = F.when(
@@ -135,18 +137,21 @@ def _id_cell(fields: Column, role: str) -> Column:
     return F.when(F.col("id_mode"), lenient_integral(_cell(fields, role)).cast("bigint"))
 
 
-def data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Data lines (line 2 on) joined with their file layout, fields split."""
-    return (
-        lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
-        .join(layouts.drop("headers"), "file_id")
-        .withColumn("_fields", csv_fields(F.col("line")))
-    )
+def data_lines(lines: DataFrame, layouts: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+    """Data lines (line 2 on) joined with their file layout, fields split.
+
+    Files holding a large share of all lines (known from the layouts' line
+    counts) are salted by line number, so one huge file is parsed by many tasks.
+    """
+    hot = skew.hot_keys_from_counts(layouts.select("file_id", "n_lines"), "file_id", "n_lines", min_rows=hot_rows)
+    data = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", "line")
+    joined = skew.salted_lookup(data, layouts.drop("headers", "n_lines"), "file_id", "file_id", hot, "line_no", "inner")
+    return joined.withColumn("_fields", csv_fields(F.col("line")))
 
 
-def cell_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def cell_values(lines: DataFrame, layouts: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     """One row per data line and found role: ``file_id, line_no, role, text, number``."""
-    rows = data_lines(lines, layouts)
+    rows = data_lines(lines, layouts, hot_rows)
     cells = []
     for role in ALL_ROLES:
         text = _cell(F.col("_fields"), role)
@@ -162,10 +167,10 @@ def cell_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return rows.select("file_id", "line_no", F.inline(F.array_compact(F.array(*cells))))
 
 
-def game_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def game_rows(lines: DataFrame, layouts: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     """Canonical game rows of accepted training files (scores and ids coerced leniently)."""
     accepted = layouts.filter((F.col("file_name") == TRAIN_FILE) & F.col("accepted"))
-    rows = data_lines(lines, accepted)
+    rows = data_lines(lines, accepted, hot_rows)
     f = F.col("_fields")
     return rows.select(
         "file_id", "batch_id", "line_no", "id_mode",
@@ -176,10 +181,10 @@ def game_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def matchup_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def matchup_rows(lines: DataFrame, layouts: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     """Canonical matchup rows of accepted matchup files; the match id stays text."""
     accepted = layouts.filter(F.col("file_name").isin(*MATCHUP_FILES) & F.col("accepted"))
-    rows = data_lines(lines, accepted)
+    rows = data_lines(lines, accepted, hot_rows)
     f = F.col("_fields")
     return rows.select(
         "file_id", "batch_id", "line_no", _cell(f, "match_id").alias("match_id"), "id_mode",

@@ -173,3 +173,12 @@ def test_file_rankings_are_complete_per_file(spark, data_root):
     assert per_file
     for r in per_file:
         assert (r.lo, r.hi, r.d) == (1, r.n, r.n)
+
+
+def test_salted_line_join_equals_plain(spark, data_root):
+    raw = read_upload_lines(spark, f"{data_root}/sf0.001/upload_lines.parquet")
+    lines = up.clean_lines(raw)
+    layouts = up.file_layouts(lines)
+    plain = sorted(tuple(r) for r in up.game_rows(lines, layouts).collect())
+    salted = sorted(tuple(r) for r in up.game_rows(lines, layouts, hot_rows=1).collect())
+    assert salted == plain and plain
