@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks without the apostrophe, which can begin a word
 
 
 def default_tokenizer() -> str:
@@ -44,14 +45,23 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
     def _learn(self, parts: list[str]) -> None:
-        # a part of letters only is one word to the tokenizer, so its ids end at the next word end
-        words = [p for p in parts if p.isalpha() and p.lower().isalpha()]
-        ids = np.array(self._ids([" ".join(words)])[0], "<u4")
+        """Encode new parts as one text and cut its ids at word ends.
+
+        Letters are one word to the tokenizer, and so is a run of marks before or after them.
+        Parts of any other form are encoded one by one.
+        """
+        plain, words = [], []
+        for part in parts:
+            core = part.strip(MARKS)
+            if core.isalpha() and core.lower().isalpha() and "<|" not in part:
+                plain.append(part)
+                words.append(1 if core is part else 1 + (part[0] in MARKS) + (part[-1] in MARKS))
+        ids = np.array(self._ids([" ".join(plain)])[0], "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(words):
+        if len(ends) == sum(words) and plain:
             data, start = ids.tobytes(), 0
-            for word, end in zip(words, (4 * ends).tolist()):
-                self.known[word] = data[start:end]
+            for part, end in zip(plain, (4 * ends[np.cumsum(words) - 1]).tolist()):
+                self.known[part] = data[start:end]
                 start = end
         rest = [p for p in parts if p not in self.known]
         for part, part_ids in zip(rest, self._ids(rest)):
