@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks without the apostrophe, which can begin a word
 
 
@@ -40,7 +41,8 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            # common parts are met first, so the older half is the one worth keeping
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
         self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
