@@ -28,6 +28,7 @@ MOST_REMOVED = 0.5
 SKETCH_BITS = 10
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # four standard errors of a sketch's estimate
 SPLITS = 16
+MOST_BROADCAST_KEYS = 2_000_000
 
 # Documents and the text each keeps, with every line counted exactly.
 CLEANED_SQL = r"""
@@ -83,6 +84,9 @@ def without_boilerplate(docs: DataFrame, boilerplate: DataFrame, most_removed: f
                     F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _key))).alias("line_key"))
         .join(lookup_side(copies), ["line_key", "split"])
         .groupBy("doc_id").agg(F.collect_set("line_key").alias("common")).withColumnRenamed("doc_id", "marked_id"), "marked-documents")
+    # texts stay where they are while the marks are few; beyond that both sides are shuffled by id
+    keys = marked.agg(F.sum(F.size("common"))).first()[0] or 0
+    marked = F.broadcast(marked) if keys <= MOST_BROADCAST_KEYS else marked
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("text").alias("body"))
     kept = F.filter(_lines(F.col("body")), lambda line: ~F.array_contains("common", _key(line)))
     joined = rows.join(marked, F.col("id").eqNullSafe(F.col("marked_id")), "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
