@@ -204,12 +204,16 @@ def keep_one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
-    row = F.struct("*").alias("row")
     gone = saved(near_groups(docs, similarity).filter("not kept").select(F.col("doc_id").alias("gone_id")), "near-copies")
-    kept = docs.select(row, F.col("doc_id").cast("long").alias("id")).join(lookup_side(gone), F.col("id") == F.col("gone_id"), "left_anti")
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    named = kept.filter("id is not null").withColumn("nth", nth).filter("nth = 1").select("row.*")
-    return named.unionByName(kept.filter("id is null").select("row.*"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    kept = rows.join(lookup_side(gone), F.col("id") == F.col("gone_id"), "left_anti")
+    repeated = saved(rows.filter("id is not null").groupBy("id").count().filter("count > 1").select(F.col("id").alias("repeated_id")),
+                     "repeated-ids")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    is_repeated, nth = F.col("id") == F.col("repeated_id"), F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    first = kept.join(lookup_side(repeated), is_repeated, "left_semi").withColumn("nth", nth).filter("nth = 1")
+    return kept.join(lookup_side(repeated), is_repeated, "left_anti").select("row.*").union(first.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
