@@ -28,7 +28,12 @@ from rivalry.llm.words import combine, mix, word_hashes
 BANDS, BAND_ROWS = 6, 2
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-_SALTS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
+_FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _reordered(shingles: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """Another random order of the shingle hashes: the upper half of their products with an odd factor."""
+    return (shingles * factor >> np.uint64(32)).astype(np.uint32)
 
 
 def _window_minima(values: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
@@ -58,7 +63,7 @@ class NoticeIndex:
                 number = len(self.names)
                 self.names.append(name)
                 self.shingles.append(np.unique(shingles))
-                keys = self._keys({len(shingles): [np.array([mix(shingles ^ s).min()]) for s in _SALTS]})[len(shingles)]
+                keys = self._keys({len(shingles): [_reordered(shingles, f).min(keepdims=True) for f in _FACTORS]})[len(shingles)]
                 bands = self.by_length.setdefault(len(shingles), [{} for _ in range(BANDS)])
                 for band, key in zip(bands, keys):
                     band.setdefault(int(key[0]), []).append(number)
@@ -70,7 +75,7 @@ class NoticeIndex:
 
     @staticmethod
     def _keys(minima: dict[int, list[np.ndarray]]) -> dict[int, list[np.ndarray]]:
-        return {length: [mix(rows[2 * b] + rows[2 * b + 1] * np.uint64(3)) for b in range(BANDS)] for length, rows in minima.items()}
+        return {length: [rows[2 * b] ^ (rows[2 * b + 1] * np.uint32(0x9E3779B1)) for b in range(BANDS)] for length, rows in minima.items()}
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, first word, number of words and contained share of every notice found in a text."""
@@ -78,14 +83,14 @@ class NoticeIndex:
         if not len(values):
             return []
         minima: dict[int, list[np.ndarray]] = {}
-        for salt in _SALTS:
-            for length, found in _window_minima(mix(values ^ salt), list(self.by_length)).items():
+        for factor in _FACTORS:
+            for length, found in _window_minima(_reordered(values, factor), list(self.by_length)).items():
                 minima.setdefault(length, []).append(found[::max(1, length // 8)])
         best: dict[tuple[str, int], tuple[float, int]] = {}
         for length, keys in self._keys(minima).items():
             step = max(1, length // 8)
             for key, table, band in zip(keys, self.seen[length], self.by_length[length]):
-                for at in np.flatnonzero(table[key & np.uint64(0xFFFF)]).tolist():
+                for at in np.flatnonzero(table[key.astype(np.uint16)]).tolist():
                     for number in band.get(int(key[at]), ()):
                         first = max(0, at * step - step)
                         inside = np.flatnonzero(np.isin(values[first:at * step + length + step], self.shingles[number]))
