@@ -16,13 +16,14 @@ MISSING_TOKENS = [
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# a comma followed by an even number of quotes up to the end of the line
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted, where two quotes stand for one and more text may follow, or plain, where a
+# quote means itself.  No part gives back what it took, so a line is read once however long it is.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return left by CRLF files."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:
@@ -33,7 +34,7 @@ def unquote(field: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Array of the line's fields as written, quotes removed."""
-    return F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), unquote)
 
 
 def missing_to_null(text: Column) -> Column:

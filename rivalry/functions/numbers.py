@@ -14,8 +14,6 @@ from rivalry.functions.text import strip_ws
 # optional sign, digits with an optional fraction or a leading point, optional exponent
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_LONG_MAX = 9.2e18
-
 
 def lenient_double(text: Column) -> Column:
     """Finite double for decimal text after trimming white space, else null."""
@@ -25,9 +23,14 @@ def lenient_double(text: Column) -> Column:
 
 
 def lenient_integral(text: Column) -> Column:
-    """``lenient_double`` restricted to whole numbers in the bigint range (``68.0`` is 68)."""
+    """``lenient_double`` restricted to whole numbers (``68.0`` is 68)."""
     value = lenient_double(text)
-    return F.when((value == F.floor(value)) & (F.abs(value) < _LONG_MAX), value)
+    return F.when(value == F.rint(value), value)
+
+
+def lenient_id(text: Column) -> Column:
+    """A whole number as an exact bigint, read through decimals so that no two ids merge; null beyond the bigint range."""
+    return F.when(lenient_integral(text).isNotNull(), strip_ws(text).try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 def finite_or_null(c: Column) -> Column:

@@ -133,7 +133,7 @@ def predict_linear(matchups: DataFrame, ratings: DataFrame, fit: DataFrame,
     """
     features = id_features(matchups, ratings, rating_col, by, key)
     model = fit.select(*by, "coef", "intercept")
-    scored = features.join(model, list(by), "left") if by else features.crossJoin(F.broadcast(model.limit(1)))
+    scored = features.join(model, list(by), "left") if by else features.crossJoin(F.broadcast(model))
     margin = F.col("intercept") + F.col("coef") * F.col("rating_diff")
     return scored.select(*by, *outcome(F.col("match_id"), F.col("team1"), F.col("team2"), margin))
 

@@ -29,16 +29,32 @@ MEASURE_COLUMNS = [
 ]
 
 
+_FIRST_GAMES = ["_first_home", "_first_away"]
+
+
+def _by_name(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Partial measures per team id and name; every buffer has a fixed width, so this stays a hash aggregate.
+
+    A null game id sorts before all others.
+    """
+    order = F.coalesce(F.col("game_id"), F.lit(-(2**63)))
+    firsts = [F.min(F.when(side, order)).alias(name) for side, name in zip((F.col("is_home"), ~F.col("is_home")), _FIRST_GAMES)]
+    return rows.filter(F.col("team_id").isNotNull()).groupBy(*by, "team_id", "team").agg(*firsts, *partial_measures())
+
+
+def _best_name() -> Column:
+    """The name of a team id from its few rows per name: home before away, then the earliest game, then the name."""
+    home = F.col("_first_home").isNotNull()
+    key = F.struct(F.when(home, F.lit(0)).otherwise(F.lit(1)), F.coalesce(*_FIRST_GAMES), F.col("team").alias("team"))
+    return F.min(F.when(F.col("team").isNotNull(), key)).getField("team").alias("team")
+
+
 def _name_key() -> Column:
     side = F.when(F.col("is_home"), F.lit(0)).otherwise(F.lit(1))
     key = F.struct(side.alias("side"), F.col("game_id").alias("game_id"), F.col("team").alias("team"))
     return F.when(F.col("team").isNotNull(), key)
 
 
-def _name_choice() -> Column:
-    return F.min(_name_key()).getField("team").alias("team")
-
-
 PARTIAL_COUNTS = ["_n", "_home_n", "_wins", "_home_unscored", "_away_unscored"]
 PARTIAL_SUMS = ["_s_for", "_s_against", "_home_sum", "_away_sum"]
 
@@ -67,20 +83,12 @@ def merge_partials(with_name: bool = False) -> list[Column]:
     return ([F.min("_name").alias("_name")] if with_name else []) + merged
 
 
-def _partial_measures() -> list[Column]:
-    return partial_measures()
-
-
 def _side_mean(games: Column, unscored: Column, total: Column) -> Column:
     return F.when(games == 0, F.lit(0.0)).when(unscored > 0, F.lit(None).cast("double")).otherwise(total / games)
 
 
 def final_measures() -> list[Column]:
     """The eleven measures from merged partials."""
-    return _final_measures()
-
-
-def _final_measures() -> list[Column]:
     n = F.col("_n")
     s_for = F.coalesce(F.col("_s_for"), F.lit(0.0))
     s_against = F.coalesce(F.col("_s_against"), F.lit(0.0))
@@ -106,10 +114,9 @@ def team_stats(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     Rows with a null team id are skipped; the other side of such a game still counts.
     """
     return (
-        rows.filter(F.col("team_id").isNotNull())
-        .groupBy(*by, "team_id")
-        .agg(_name_choice(), *_partial_measures())
-        .select(*by, "team_id", "team", *_final_measures())
+        _by_name(rows, by).groupBy(*by, "team_id")
+        .agg(_best_name(), *merge_partials())
+        .select(*by, "team_id", "team", *final_measures())
     )
 
 
@@ -118,14 +125,14 @@ def team_stats_by_name(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return (
         rows.filter(~is_blank(F.col("team")))
         .groupBy(*by, "team")
-        .agg(*_partial_measures())
-        .select(*by, "team", *_final_measures())
+        .agg(*partial_measures())
+        .select(*by, "team", *final_measures())
     )
 
 
 def teams_by_id(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every non-null team id with its chosen name (null if it never has one)."""
-    return rows.filter(F.col("team_id").isNotNull()).groupBy(*by, "team_id").agg(_name_choice())
+    return _by_name(rows, by).groupBy(*by, "team_id").agg(_best_name())
 
 
 def teams_by_name(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

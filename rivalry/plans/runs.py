@@ -28,7 +28,7 @@ from rivalry.operators import ranking as rk
 from rivalry.operators import ratings as rt
 from rivalry.plans import league
 from rivalry.session import materialize, work_dir
-from rivalry.sources.tables import League
+from rivalry.sources.tables import League, has_team_ids, table_path
 
 MODEL_TYPES = ("baseline", "linear")
 RATING_COLUMNS = ("rating_shrunk", "rating_sos")
@@ -142,7 +142,9 @@ def write_predictions_csv(predictions: DataFrame, path: str) -> None:
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTIONS_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    """The export as text; empty names and names with line breaks come back as written."""
+    as_written = {"multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
+    return spark.read.schema(PREDICTIONS_TEXT_SCHEMA).options(**CSV_OPTIONS, **as_written).csv(path)
 
 
 def rankings_export(rankings: DataFrame) -> DataFrame:
@@ -173,8 +175,9 @@ def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str)
         _write_history(outputs.fit, f"{hist}/model_fit", run_id)
     # exports are made from the written history, so nothing upstream is recomputed
     stamp = F.col("run_id") == run_id
-    preds = spark.read.parquet(f"{hist}/predictions").filter(stamp).drop("run_id")
-    ranks = spark.read.parquet(f"{hist}/rankings").filter(stamp).drop("run_id")
+    # (with their schema: a run without matchups or games leaves no files to take it from)
+    preds = spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{hist}/predictions").filter(stamp).drop("run_id")
+    ranks = spark.read.schema(_RANKINGS_HISTORY_SCHEMA).parquet(f"{hist}/rankings").filter(stamp).drop("run_id")
     write_predictions_csv(preds, f"{out_dir}/runs/{run_id}/predictions_csv")
     write_predictions_csv(preds, f"{out_dir}/latest/predictions_csv")
     write_rankings(ranks, f"{out_dir}/latest/rankings")
@@ -182,10 +185,14 @@ def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str)
 
 def run_and_publish(spark: SparkSession, root: str, settings: RunSettings, out_dir: str,
                     run_id: str | None = None) -> DataFrame:
-    """A full run over the league folder ``root``; returns the published predictions."""
+    """A full run over the league folder ``root``; returns the published predictions.
+
+    Teams are keyed by exact name when the games table lacks an id column.
+    """
     lg = League(spark, root)
     run_id = run_id or run_stamp()
-    publish(spark, run(lg.games(), lg.matchups(), settings), out_dir, run_id)
+    key = "team_id" if has_team_ids(spark, table_path(root, "games")) else "team"
+    publish(spark, run(lg.games(), lg.matchups(), settings, key), out_dir, run_id)
     preds = spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{out_dir}/history/predictions")
     return preds.filter(F.col("run_id") == run_id).select(*pr.PREDICTION_COLUMNS)
 
@@ -199,6 +206,7 @@ _PREDICTIONS_HISTORY_SCHEMA = T.StructType([
     T.StructField("Team1_WinMargin", T.DoubleType()),
     T.StructField("run_id", T.StringType()),
 ])
+_RANKINGS_HISTORY_SCHEMA = T.StructType([*RANKINGS_EXPORT_SCHEMA.fields, T.StructField("run_id", T.StringType())])
 
 
 # ---- jobs -----------------------------------------------------------------------------

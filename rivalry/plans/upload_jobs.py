@@ -113,8 +113,9 @@ def batch_predictions(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     choice = up.batch_choice(layouts).filter(F.col("status") == "ok")
     train = choice.select("batch_id", F.col("train_file_id").alias("file_id"))
     derby = choice.select("batch_id", F.col("derby_file_id").alias("file_id"))
-    games = as_games(up.game_rows(lines, layouts).join(train, ["batch_id", "file_id"]), "batch_id")
-    matchups = up.matchup_rows(lines, layouts).join(derby, ["batch_id", "file_id"])
+    # only the files that a run uses are parsed
+    games = as_games(up.game_rows(lines, layouts.join(train, ["batch_id", "file_id"], "left_semi")), "batch_id")
+    matchups = up.matchup_rows(lines, layouts.join(derby, ["batch_id", "file_id"], "left_semi"))
     ratings = materialize(grouped_shrunk_ratings(games, "batch_id"))
     rankings = rk.build_rankings(ratings, "rating_shrunk", by=("batch_id",))
     predictions = pr.predict_baseline(matchups, ratings, "rating_shrunk", by=("batch_id",))
@@ -132,9 +133,11 @@ def upload_file_rankings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """The default run for every runnable folder; rankings and predictions written per folder."""
+    """The default run for every runnable folder; rankings, predictions and rejected files are written."""
     out = work_dir(spark, "upload_batch_run")
-    rankings, predictions = batch_predictions(League(spark, root).upload_lines())
+    lines = League(spark, root).upload_lines()
+    rankings, predictions = batch_predictions(lines)
+    up.rejected_files(up.file_layouts(up.clean_lines(lines))).write.parquet(f"{out}/rejected_files")
     rankings.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/rankings")
     predictions.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/predictions")
     return spark.read.schema(BATCH_PREDICTIONS_SCHEMA).parquet(f"{out}/predictions").select(

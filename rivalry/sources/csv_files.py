@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.functions.csvtext import missing_to_null
-from rivalry.functions.numbers import lenient_double, lenient_integral
+from rivalry.functions.numbers import lenient_double, lenient_id
 from rivalry.sources.uploads import (
     GAME_REQUIRED,
     GAME_ROLE_ALIASES,
@@ -58,7 +58,7 @@ def _conform(df: DataFrame, aliases, required, numbers: dict[str, str], table: s
         if kind == "double":
             canonical[role] = lenient_double(col)
         elif kind == "long":
-            canonical[role] = lenient_integral(col).cast("bigint")
+            canonical[role] = lenient_id(col)
         else:
             canonical[role] = F.col(f"_c{pos}")
     taken = {r.lower() for r in canonical}
@@ -80,11 +80,12 @@ def conform_matchups(df: DataFrame) -> DataFrame:
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, white space kept, missing-value tokens as nulls."""
-    df = (spark.read.option("header", "true").option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("inferSchema", "false").csv(path))
-    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    return positional.select(*[missing_to_null(F.col(f"_c{i}")).alias(n) for i, n in enumerate(df.columns)])
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    header = spark.read.options(**options).csv(path).first()  # read as data: Spark would rename equal headers
+    names = [name if name is not None else f"_c{i}" for i, name in enumerate(header or [])]
+    schema = ", ".join(f"_c{i} string" for i in range(len(names)))
+    positional = spark.read.options(**options).option("header", "true").schema(schema).csv(path)
+    return positional.select(*[missing_to_null(F.col(f"_c{i}")).alias(n) for i, n in enumerate(names)])
 
 
 def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -108,7 +109,7 @@ def to_games(conformed: DataFrame, order_col: str | None = None) -> DataFrame:
     for an id; without one the smallest name on the home side is taken.
     """
     ids = id_mode(conformed)
-    game_id = lenient_integral(F.col(order_col).cast("string")).cast("bigint") if order_col else F.lit(None).cast("bigint")
+    game_id = lenient_id(F.col(order_col).cast("string")) if order_col else F.lit(None).cast("bigint")
     return conformed.select(
         game_id.alias("game_id"),
         (F.col("home_id") if ids else F.lit(None).cast("bigint")).alias("home_id"),

@@ -8,8 +8,11 @@ the job with the names expected and found instead of silently reading nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivalry.functions.numbers import finite_or_null
+
 GAMES_SCHEMA = T.StructType([
     T.StructField("game_id", T.LongType()),
     T.StructField("season", T.IntegerType()),
@@ -94,7 +97,17 @@ def stream_path(root: str, name: str) -> str:
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:
     """Games log with the declared schema; stops if a team or score column is missing."""
-    return _read(spark, path, GAMES_SCHEMA, GAMES_REQUIRED, "games")
+    return without_odd_scores(_read(spark, path, GAMES_SCHEMA, GAMES_REQUIRED, "games"))
+
+
+def without_odd_scores(games: DataFrame) -> DataFrame:
+    """Scores that are not finite numbers count as missing."""
+    return games.withColumns({c: finite_or_null(F.col(c)) for c in ("home_pts", "away_pts")})
+
+
+def has_team_ids(spark: SparkSession, path: str) -> bool:
+    """Whether a games table has both id columns, so that its teams are keyed by id and not by name."""
+    return {"home_id", "away_id"} <= {c.lower() for c in spark.read.parquet(path).columns}
 
 
 def read_matchups(spark: SparkSession, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivalry.functions.csvtext import csv_fields, missing_to_null, strip_carriage_return
-from rivalry.functions.numbers import lenient_double, lenient_integral
+from rivalry.functions.numbers import lenient_double, lenient_id, lenient_integral
 from rivalry.functions.text import normalize_header
 from rivalry.operators import skew
 
@@ -63,11 +63,11 @@ def file_kind(file_name: Column) -> Column:
 
 
 def clean_lines(upload_lines: DataFrame) -> DataFrame:
-    """Lines without their trailing carriage return; empty lines dropped."""
+    """Lines without their trailing carriage return; empty lines dropped, except a first line, which stands for its file."""
     return (
         upload_lines.select("file_id", "batch_id", "file_name", "line_no",
                             strip_carriage_return(F.col("line")).alias("line"))
-        .filter(F.col("line") != "")
+        .filter((F.col("line") != "") | (F.col("line_no") == 1))
     )
 
 
@@ -83,7 +83,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_id, batch_id, file_name, kind, headers``."""
     return lines.filter(F.col("line_no") == 1).select(
         "file_id", "batch_id", "file_name", file_kind(F.col("file_name")).alias("kind"),
-        csv_fields(F.col("line")).alias("headers"),
+        F.when(F.col("line") == "", F.array().cast("array<string>")).otherwise(csv_fields(F.col("line"))).alias("headers"),
     )
 
 
@@ -134,7 +134,7 @@ def _cell(fields: Column, role: str) -> Column:
 
 def _id_cell(fields: Column, role: str) -> Column:
     """An id cell as a whole number, only for files in id mode."""
-    return F.when(F.col("id_mode"), lenient_integral(_cell(fields, role)).cast("bigint"))
+    return F.when(F.col("id_mode"), lenient_id(_cell(fields, role)))
 
 
 def data_lines(lines: DataFrame, layouts: DataFrame, hot_rows: int = 100_000) -> DataFrame:

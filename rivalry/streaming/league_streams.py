@@ -32,7 +32,7 @@ from rivalry.operators import ratings as rt
 from rivalry.operators import stats as st
 from rivalry.operators.team_rows import team_rows
 from rivalry.session import materialize
-from rivalry.sources.tables import GAMES_SCHEMA
+from rivalry.sources.tables import GAMES_SCHEMA, without_odd_scores
 from rivalry.streaming import sinks
 
 TEAM_STATS_SCHEMA = T.StructType(
@@ -55,7 +55,7 @@ def read_games_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(GAMES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return without_odd_scores(reader.parquet(path))
 
 
 def _start(df: DataFrame, mode: str, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:

@@ -32,7 +32,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The table at ``path``, or an empty one with ``schema`` before the first batch wrote it."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -76,8 +78,6 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
 
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot (empty before the first)."""
-    commits = read_or_empty(spark, f"{root}/commits",
-                            with_batch(T.StructType([T.StructField("committed", T.BooleanType())])))
-    newest = commits.agg(F.max(MICRO_BATCH).alias(MICRO_BATCH))
+    newest = _latest_commit(spark, root)  # a literal, so that only the newest partition is read
     snaps = read_or_empty(spark, f"{root}/snapshots", with_batch(schema))
-    return snaps.join(F.broadcast(newest), MICRO_BATCH).select(*schema.fieldNames())
+    return snaps.filter(F.col(MICRO_BATCH) == F.lit(newest).cast("bigint")).select(*schema.fieldNames())
