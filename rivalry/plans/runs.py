@@ -79,6 +79,7 @@ class RunOutputs:
     predictions: DataFrame
     summary: DataFrame
     fit: DataFrame | None = None
+    settings: RunSettings = RunSettings()
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -119,7 +120,7 @@ def run(games: DataFrame, matchups: DataFrame, settings: RunSettings = RunSettin
     else:
         fit = md.ridge_fit(md.training_set(games, ratings, col, key=key)).withColumn("rating_col", F.lit(col))
         predictions = pr.predict_linear(matchups, ratings, fit, col, key=key)
-    return RunOutputs(ratings, rankings, predictions, summary_row(games, matchups, rankings), fit)
+    return RunOutputs(ratings, rankings, predictions, summary_row(games, matchups, rankings), fit, settings)
 
 
 def margin_text(c: Column) -> Column:
@@ -170,7 +171,8 @@ def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str)
     hist = f"{out_dir}/history"
     _write_history(outputs.predictions, f"{hist}/predictions", run_id)
     _write_history(rankings_export(outputs.rankings), f"{hist}/rankings", run_id)
-    _write_history(outputs.summary, f"{hist}/summary", run_id)
+    settings = {"model_type": F.lit(outputs.settings.model_type), "rating_col": F.lit(outputs.settings.rating_col)}
+    _write_history(outputs.summary.withColumns(settings), f"{hist}/summary", run_id)
     if outputs.fit is not None:
         _write_history(outputs.fit, f"{hist}/model_fit", run_id)
     # exports are made from the written history, so nothing upstream is recomputed
@@ -184,14 +186,14 @@ def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str)
 
 
 def run_and_publish(spark: SparkSession, root: str, settings: RunSettings, out_dir: str,
-                    run_id: str | None = None) -> DataFrame:
+                    run_id: str | None = None, key: str | None = None) -> DataFrame:
     """A full run over the league folder ``root``; returns the published predictions.
 
-    Teams are keyed by exact name when the games table lacks an id column.
+    ``key`` is ``team_id`` or ``team``; by default teams are keyed by exact name when the games table lacks an id column.
     """
     lg = League(spark, root)
     run_id = run_id or run_stamp()
-    key = "team_id" if has_team_ids(spark, table_path(root, "games")) else "team"
+    key = key or ("team_id" if has_team_ids(spark, table_path(root, "games")) else "team")
     publish(spark, run(lg.games(), lg.matchups(), settings, key), out_dir, run_id)
     preds = spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{out_dir}/history/predictions")
     return preds.filter(F.col("run_id") == run_id).select(*pr.PREDICTION_COLUMNS)
@@ -232,6 +234,36 @@ def linear_sos_run(spark: SparkSession, root: str) -> DataFrame:
     return run_and_publish(spark, root, settings, work_dir(spark, "linear_sos_run"))
 
 
+def name_mode_linear_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run with the ridge model and teams keyed by exact name, as for games without id columns."""
+    return run_and_publish(spark, root, RunSettings(model_type="linear"), work_dir(spark, "name_mode_linear_run"), key="team")
+
+
+def history_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per published stamp: its settings, what it counted, and its model fit (null without a model)."""
+    fits = spark.read.parquet(f"{out_dir}/history/model_fit").select("run_id", "n", "coef", "intercept", "rmse", "r2")
+    return (spark.read.parquet(f"{out_dir}/history/summary").join(fits, "run_id", "left")
+            .select(F.col("run_id").cast("string"), "model_type", "rating_col", "n_games", "n_matchups", "n_teams_ranked",
+                    "n", "coef", "intercept", "rmse", "r2"))
+
+
+HISTORY_RUNS = [
+    ("20270110_120000", RunSettings()),
+    ("20270110_130000", RunSettings(rating_col="rating_sos")),
+    ("20270110_140000", RunSettings(model_type="linear")),
+    ("20270110_150000", RunSettings(model_type="linear", rating_col="rating_sos")),
+    ("20270110_120000", RunSettings()),
+]
+
+
+def run_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a run of each kind, repeat the first, and summarise the history."""
+    out_dir = work_dir(spark, "run_history_summary")
+    for stamp, settings in HISTORY_RUNS:
+        run_and_publish(spark, root, settings, out_dir, stamp)
+    return history_summary(spark, out_dir)
+
+
 PUBLISH_HISTORY_STAMPS = ["20270110_120000", "20270110_130000", "20270110_120000"]
 
 

@@ -142,3 +142,12 @@ def upload_batch_run(spark: SparkSession, root: str) -> DataFrame:
     predictions.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/predictions")
     return spark.read.schema(BATCH_PREDICTIONS_SCHEMA).parquet(f"{out}/predictions").select(
         "batch_id", "GameID", "Team1", "Team2", "PredictedWinner", "PredictedMargin", "Team1_WinMargin")
+
+
+def upload_batch_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The rankings table that each runnable folder publishes."""
+    path = f"{work_dir(spark, 'upload_batch_rankings')}/rankings"
+    rankings, _ = batch_predictions(League(spark, root).upload_lines())
+    rankings.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
+    schema = "Rank long, team_id long, Team string, Rating double, batch_id long"
+    return spark.read.schema(schema).parquet(path).select("batch_id", "Rank", "team_id", "Team", "Rating")
