@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks without the apostrophe, which can begin a word
 
 
@@ -79,7 +79,7 @@ def tokenizer_at(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def encoded_batches(texts: list[str | None], path: str, chars: int = 4_000_000):
+def encoded_batches(texts: list[str | None], path: str, chars: int = 1_000_000):
     """Encode a list of texts in slices of about ``chars`` characters, to bound the memory of one slice."""
     tokenizer, part, size = tokenizer_at(path), [], 0
     for text in texts:
