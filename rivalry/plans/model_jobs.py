@@ -30,7 +30,7 @@ HOLDOUT_TEST_SEASON = 2026
 
 
 def _fit(games: DataFrame, rating_col: str, by: tuple[str, ...] = ()) -> DataFrame:
-    ratings = league.ratings_for(games, rating_col, by=by)
+    ratings = materialize(league.ratings_for(games, rating_col, by=by))
     return md.ridge_fit(md.training_set(games, ratings, rating_col, by), by=by)
 
 
@@ -47,7 +47,7 @@ def _fits(spark: SparkSession, root: str) -> DataFrame:
 def training_set(spark: SparkSession, root: str) -> DataFrame:
     """Each game's shrunk-rating difference next to its home-minus-away margin."""
     games = League(spark, root).games()
-    return md.training_set(games, league.shrunk_ratings(games))
+    return md.training_set(games, materialize(league.shrunk_ratings(games)))
 
 
 def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +87,7 @@ def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute error and winner accuracy of both predictors on a season not used for fitting."""
     games = League(spark, root).games()
     train = games.filter(F.col("season") <= HOLDOUT_LAST_TRAINING_SEASON)
-    ratings = materialize(league.shrunk_ratings(train).select("team_id", "rating_shrunk"))
+    ratings = materialize(league.shrunk_ratings(train).select("team_id", "games_played", "rating_shrunk"))
     fit = md.ridge_fit(md.training_set(train, ratings))
     test = games.filter((F.col("season") == HOLDOUT_TEST_SEASON)
                         & F.col("home_pts").isNotNull() & F.col("away_pts").isNotNull())
