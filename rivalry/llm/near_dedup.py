@@ -5,9 +5,14 @@ that both have.  Candidates come from ProbMinHash signatures: every shingle of a
 text arrives at random registers as a Poisson process whose rate is the
 shingle's weight, and a register keeps its first arrival.  Two texts agree in a
 register with their probability Jaccard similarity.  Bands of registers put
-likely pairs into common buckets; a bucket yields the links of its maximum
-spanning forest by estimated similarity, never all its pairs; each of these
-links is then checked on the full shingle sets.
+likely pairs into common buckets.
+
+A bucket first yields the links of its maximum spanning forest by estimated
+similarity, never all its pairs, and each link is checked on the full shingle
+sets.  That joins nearly every group.  What is left are buckets whose documents
+lie in different groups; there, documents outside the bucket's largest group are
+compared with all others, and likely links are checked too, until no likely pair
+of a common bucket remains unchecked between two groups.
 
 Equal texts (word by word) share one signature and take part once.  With the
 default bands a pair at exactly 0.8 meets in a bucket with probability 0.997.
@@ -28,13 +33,14 @@ from pyspark.sql import functions as F
 
 from rivalry.llm.common import buckets_for, lookup_side, read_table, saved
 from rivalry.llm.graph import components
-from rivalry.llm.words import combine, mix, shingles, word_hashes
+from rivalry.llm.words import mix, shingles, word_hashes
 from rivalry.operators.skew import find_hot, hot_keys_from_counts, salted_lookup
 
 BANDS, BAND_ROWS = 32, 8
 SIMILARITY = 0.8
 ESTIMATE_SLACK = 0.1  # four standard errors of an estimate from 256 registers
 BLOCK_ROWS = 2_000
+PARTNERS = 16  # likely partners checked per document, bucket and pass; later passes take 16 times as many
 TASK_ROWS = 40_000
 HOT_ROWS = 2_000
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -115,8 +121,8 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
-def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Likely links (a, b) between documents that share a bucket."""
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """doc_id, key, block and copy (0 for one row per document and bucket) for every bucket of two documents or more."""
     rows = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"),
                            F.element_at("bands", F.lit(1)).alias("first"), F.element_at("bands", F.lit(-1)).alias("last"))
     rows = rows.select("doc_id", "key", F.when(F.col("band") == 0, F.col("last")).otherwise(F.col("first")).alias("other"))
@@ -127,8 +133,12 @@ def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
     # a bucket too large for one block is dealt by another band; its leader is in every block and joins them
     block = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("other"), blocks).cast("int")))
-    members = saved(salted_lookup(rows, buckets, "key", "key", hot, spread="doc_id", how="inner")
-                    .select("doc_id", "key", F.explode(block).alias("block")), "bucket-members")
+    return saved(salted_lookup(rows, buckets, "key", "key", hot, spread="doc_id", how="inner")
+                 .select("doc_id", "key", F.posexplode(block).alias("copy", "block")), "bucket-members")
+
+
+def _candidates(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The likely links (a, b) that join the documents of each bucket and block."""
     tasks = buckets_for(members.count(), TASK_ROWS)
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
@@ -142,11 +152,57 @@ def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
         links = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
         return pd.DataFrame({"a": links.min(axis=1), "b": links.max(axis=1)}).drop_duplicates().astype("int64")
 
-    return (members.join(sketches.select("doc_id", "signature"), "doc_id")
+    return (members.select("doc_id", "key", "block").join(sketches.select("doc_id", "signature"), "doc_id")
             .withColumn("task", F.pmod(F.xxhash64("key", "block"), F.lit(tasks)))
             .groupBy("task").applyInPandas(link, "a long, b long").distinct())
 
 
+def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, partners: int) -> DataFrame:
+    """Likely links (a, b) between documents of one bucket and different groups.
+
+    Every document outside the largest group of its bucket names its ``partners``
+    most similar ones; ``more`` tells that it has others.
+    """
+    grouped = (members.filter("copy = 0").select("doc_id", "key")
+               .join(lookup_side(roots.select(F.col("node").alias("doc_id"), "root")), "doc_id", "left")
+               .select("doc_id", "key", F.coalesce("root", "doc_id").alias("root")))
+    mixed = saved(grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("rows"))
+                  .groupBy("key").agg(F.sum("rows").alias("n"), F.max(F.struct("rows", "root")).alias("largest"))
+                  .filter("n > largest.rows"), "mixed-buckets")
+    rows = salted_lookup(grouped, mixed, "key", "key", hot_keys_from_counts(mixed, "key", "n", min_rows=HOT_ROWS),
+                         spread="doc_id", how="inner")
+    # the askers of a bucket and all its rows are cut into blocks, and each pair of blocks is a cell of its own
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    asking = F.ceil((F.col("n") - F.col("largest.rows")) / BLOCK_ROWS).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    cell = lambda asker, block, asks: F.struct(asker.alias("asker"), block.alias("block"), F.lit(asks).alias("asks"))
+    asked = F.transform(F.sequence(F.lit(0), asking - 1), lambda i: cell(i, own(blocks), False))
+    asks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: cell(own(asking), i, True))
+    cells = saved(rows.select("doc_id", "key", "root", F.inline(
+        F.when(F.col("root") == F.col("largest.root"), asked).otherwise(F.concat(asked, asks)))), "mixed-members")
+    tasks = buckets_for(cells.count(), TASK_ROWS)
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, rows in part.groupby(["key", "asker", "block"], sort=False):
+            asks = rows["asks"].to_numpy()
+            ids, group = rows["doc_id"].to_numpy(), rows["root"].to_numpy()
+            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            others, other_ids, other_groups = signatures[~asks], ids[~asks], group[~asks]
+            least = (similarity - ESTIMATE_SLACK) * signatures.shape[1]
+            for i in np.flatnonzero(asks):
+                agree = (others == signatures[i]).sum(axis=1, dtype=np.int32)
+                likely = np.flatnonzero((agree >= least) & (other_groups != group[i]))
+                best = likely[np.argsort(-agree[likely], kind="stable")[:partners]]
+                found += [(min(ids[i], other), max(ids[i], other), len(likely) > partners) for other in other_ids[best]]
+        return pd.DataFrame(found, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
+
+    return (cells.join(sketches.select("doc_id", "signature"), "doc_id")
+            .withColumn("task", F.pmod(F.xxhash64("key", "asker", "block"), F.lit(tasks)))
+            .groupBy("task").applyInPandas(link, "a long, b long, more boolean")
+            .groupBy("a", "b").agg(F.bool_or("more").alias("more")))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
     """The pairs whose shingle sets really are that similar."""
 
@@ -174,6 +230,23 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float, size: int) -
     return pairs.filter(jaccard("set_a", "set_b") >= similarity).select("a", "b")
 
 
+def _linked_groups(docs: DataFrame, sketches: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``node`` and ``root`` for every document that a checked link ties to a smaller id."""
+    members = _bucket_members(sketches)
+    checked = saved(_candidates(members, sketches, similarity), "candidates")
+    roots, partners, more = components(_verified(docs, checked, similarity, size)), PARTNERS, True
+    while more:
+        likely = saved(_links_between_groups(members, sketches, roots, similarity, partners), "links-between-groups")
+        more, partners = not likely.filter("more").isEmpty(), partners * 16
+        new = saved(likely.select("a", "b").join(checked, ["a", "b"], "left_anti"), "new-candidates")
+        if not new.isEmpty():
+            links = saved(_verified(docs, new, similarity, size), "new-links")
+            checked = checked.union(new)
+            if not links.isEmpty():
+                roots = components(roots.select("node", "root").union(links))
+    return roots
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = 5) -> DataFrame:
     """One row per document: doc_id, group_id (smallest id of its group), kept (that one row)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -182,8 +255,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words:
     texts = saved(prints.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "word-sequences")
     sketches = saved(prints.join(texts.select("content", F.col("first_id").alias("doc_id")), ["content", "doc_id"])
                      .dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"), "distinct-sketches")
-    links = _verified(named, saved(_candidates(sketches, similarity), "candidates"), similarity, shingle_words)
-    roots = components(links)
+    roots = _linked_groups(named, sketches, similarity, shingle_words)
 
     repeated = texts.filter("n > 1")
     members = salted_lookup(prints.select("doc_id", "content"), repeated, "content", "content",

@@ -42,12 +42,8 @@ def edited(text: str, share: float, seed: int) -> str:
     return " ".join(prose(rng.randrange(10**9), 1) if rng.random() < share else w for w in words)
 
 
-def test_near_groups_match_brute_force(make_docs):
-    rows = []
-    for family in range(12):
-        base = prose(100 + family, 60 + 40 * family)
-        rows += [(20 * family + k, edited(base, 0.004 * k, 1000 * family + k), "s") for k in range(20)]
-    rows += [(1000 + i, prose(5000 + i, 30), "s") for i in range(40)]
+def groups_by_brute_force(rows: list[tuple]) -> dict[int, int]:
+    """The smallest id of each document's group, from all pairs."""
     sets = {i: set(shingles(word_hashes(t)).tolist()) for i, t, _ in rows}
     root = {i: i for i in sets}
 
@@ -61,8 +57,30 @@ def test_near_groups_match_brute_force(make_docs):
             if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 x, y = sorted((top(a), top(b)))
                 root[y] = x
+    return {i: top(i) for i in sets}
+
+
+def test_near_groups_match_brute_force(make_docs):
+    rows = []
+    for family in range(12):
+        base = prose(100 + family, 60 + 40 * family)
+        rows += [(20 * family + k, edited(base, 0.004 * k, 1000 * family + k), "s") for k in range(20)]
+    rows += [(1000 + i, prose(5000 + i, 30), "s") for i in range(40)]
     got = {r.doc_id: r.group_id for r in near_dedup.near_groups(make_docs(rows)).collect()}
-    assert got == {i: top(i) for i in sets}
+    assert got == groups_by_brute_force(rows)
+
+
+def test_near_groups_do_not_depend_on_block_size(make_docs, monkeypatch):
+    """Buckets cut into many small blocks, few partners a pass, and pairs around the limit still give whole groups."""
+    rows = []
+    for family in range(4):
+        base = prose(700 + family, 150)
+        rows += [(100 * family + k, edited(base, 0.005 * (k % 8), 5000 * family + k), "s") for k in range(60)]
+    expected = groups_by_brute_force(rows)
+    assert len(set(expected.values())) > 4
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(near_dedup, "PARTNERS", 1)
+    assert {r.doc_id: r.group_id for r in near_dedup.near_groups(make_docs(rows)).collect()} == expected
 
 
 def test_near_groups_of_odd_rows(odd_docs, make_docs):
