@@ -24,15 +24,13 @@ from rivalry.operators import skew
 RIDGE_PENALTY = 1.0
 
 
-def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                 by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
-    """One row per game: ``*by, game_id, home_id, away_id, rating_diff, margin``.
+def rated_games(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+                by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
+    """Games with ``home_rating`` and ``away_rating``, null for unknown sides; ``rating_col`` may have any type.
 
-    ``rating_diff`` is the home minus away rating when both sides are known and
-    rated, else 0.0; ``margin`` is home minus away points, null if a score is
-    missing.  With ``key='team'`` sides are matched by exact name instead of id.
-    When the ratings carry ``games_played`` (and no groups), teams with a large
-    share of the games are salted in both lookups.
+    With ``key='team'`` sides are matched by exact name instead of id.  When the
+    ratings carry ``games_played`` (and no groups), teams with a large share of the
+    games are salted in both lookups.
     """
     home_key, away_key = ("home_id", "away_id") if key == "team_id" else ("home_team", "away_team")
     hot = None
@@ -41,15 +39,24 @@ def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating
     r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
     facts = games.select(*by, *dict.fromkeys(["game_id", "home_id", "away_id", home_key, away_key, "home_pts", "away_pts"]))
     if by:
-        home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("_r_home"))
-        away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("_r_away"))
-        joined = facts.join(home, [*by, home_key], "left").join(away, [*by, away_key], "left")
-    else:
-        joined = skew.salted_lookup(facts, r.withColumnRenamed("_r", "_r_home"), home_key, "_k", hot, "game_id")
-        joined = skew.salted_lookup(joined, r.withColumnRenamed("_r", "_r_away"), away_key, "_k", hot, "game_id")
-    return joined.select(
+        home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("home_rating"))
+        away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("away_rating"))
+        return facts.join(home, [*by, home_key], "left").join(away, [*by, away_key], "left")
+    rated = skew.salted_lookup(facts, r.withColumnRenamed("_r", "home_rating"), home_key, "_k", hot, "game_id")
+    return skew.salted_lookup(rated, r.withColumnRenamed("_r", "away_rating"), away_key, "_k", hot, "game_id")
+
+
+def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+                 by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
+    """One row per game: ``*by, game_id, home_id, away_id, rating_diff, margin``.
+
+    ``rating_diff`` is the home minus away rating when both sides are known and
+    rated, else 0.0; ``margin`` is home minus away points, null if a score is
+    missing.
+    """
+    return rated_games(games, ratings, rating_col, by, key, hot_rows).select(
         *by, "game_id", "home_id", "away_id",
-        F.coalesce(F.col("_r_home") - F.col("_r_away"), F.lit(0.0)).alias("rating_diff"),
+        F.coalesce(F.col("home_rating") - F.col("away_rating"), F.lit(0.0)).alias("rating_diff"),
         (F.col("home_pts") - F.col("away_pts")).alias("margin"),
     )
 

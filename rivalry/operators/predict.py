@@ -47,47 +47,54 @@ def _lookup(df: DataFrame, names: DataFrame, side: str, by: tuple[str, ...], hot
     probe = f"_{side}_probe"
     found = names.select(*by, F.col("_name").alias(probe), F.col("_rating").alias(f"{side}_rating"))
     probed = df.withColumn(probe, strip_ws(F.col(side)))
-    if by or hot is None:
-        joined = probed.join(found, [*by, probe], "left")
-    else:
-        joined = skew.salted_lookup(probed, found, probe, probe, hot, "match_id")
-    return (
-        joined.withColumn(f"{side}_rating", F.coalesce(F.col(f"{side}_rating"), F.lit(0.0)))
-        .drop(probe)
-    )
+    if by:
+        return probed.join(found, [*by, probe], "left").drop(probe)
+    return skew.salted_lookup(probed, found, probe, probe, hot, "match_id").drop(probe)
 
 
-def name_lookup(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+def named_sides(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
                 key: str = "team_id", by: tuple[str, ...] = (), hot_rows: int = 100_000) -> DataFrame:
-    """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name (0.0 if unknown).
+    """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name, null if unknown.
 
-    Without groups, names that a large share of matchups look up are salted.
+    ``rating_col`` may have any type.  Without groups, names that a large share of matchups look up are salted.
     """
     names = ratings_by_team_name(ratings, rating_col, key, by)
     hot = None if by else _hot_sides(matchups, strip_ws(F.col("team1")), strip_ws(F.col("team2")), hot_rows)
     return _lookup(_lookup(matchups, names, "team1", by, hot), names, "team2", by, hot)
 
 
-def id_features(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+def name_lookup(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+                key: str = "team_id", by: tuple[str, ...] = (), hot_rows: int = 100_000) -> DataFrame:
+    """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name (0.0 if unknown)."""
+    return named_sides(matchups, ratings, rating_col, key, by, hot_rows).withColumns(
+        {side: F.coalesce(side, F.lit(0.0)) for side in ("team1_rating", "team2_rating")})
+
+
+def id_sides(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
                 by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
-    """Matchups with ``rating_diff`` = rating(team 1) - rating(team 2), 0.0 if either is unknown.
+    """Matchups with ``team1_rating`` and ``team2_rating`` found by id, null if unknown.
 
-    Sides are looked up by id, or with ``key='team'`` by their exact, untrimmed
-    names (games files without ids).  Without groups, hot sides are salted.
+    With ``key='team'`` sides are looked up by their exact, untrimmed names (games
+    files without ids).  ``rating_col`` may have any type.  Without groups, hot sides are salted.
     """
     one_key, two_key = ("team1_id", "team2_id") if key == "team_id" else ("team1", "team2")
     r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
-    one = r.select(*by, F.col("_k").alias(one_key), F.col("_r").alias("_r1"))
-    two = r.select(*by, F.col("_k").alias(two_key), F.col("_r").alias("_r2"))
+    one = r.select(*by, F.col("_k").alias(one_key), F.col("_r").alias("team1_rating"))
+    two = r.select(*by, F.col("_k").alias(two_key), F.col("_r").alias("team2_rating"))
     if by:
-        joined = matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
-    else:
-        hot = _hot_sides(matchups, F.col(one_key), F.col(two_key), hot_rows)
-        joined = skew.salted_lookup(matchups, one, one_key, one_key, hot, "match_id")
-        joined = skew.salted_lookup(joined, two, two_key, two_key, hot, "match_id")
+        return matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
+    hot = _hot_sides(matchups, F.col(one_key), F.col(two_key), hot_rows)
+    joined = skew.salted_lookup(matchups, one, one_key, one_key, hot, "match_id")
+    return skew.salted_lookup(joined, two, two_key, two_key, hot, "match_id")
+
+
+def id_features(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
+                by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
+    """Matchups with ``rating_diff`` = rating(team 1) - rating(team 2), 0.0 if either is unknown."""
     return (
-        joined.withColumn("rating_diff", F.coalesce(F.col("_r1") - F.col("_r2"), F.lit(0.0)))
-        .drop("_r1", "_r2")
+        id_sides(matchups, ratings, rating_col, by, key, hot_rows)
+        .withColumn("rating_diff", F.coalesce(F.col("team1_rating") - F.col("team2_rating"), F.lit(0.0)))
+        .drop("team1_rating", "team2_rating")
     )
 
 

@@ -83,13 +83,23 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """``facts`` joined with one-row-per-key ``dim``; hot keys spread over several tasks.
 
     Fact rows of a hot key are split by a hash of ``spread`` and the key's
-    dimension row is copied once per split; cold keys join as usual.
+    dimension row is copied once per split; cold keys join as usual.  Rows that a
+    left join keeps without a key match nothing, so they are split the same way.
     """
+    keyed_dim = dim.withColumnRenamed(dim_key, fact_key)
+    if hot is None and how != "left":
+        return facts.join(keyed_dim, fact_key, how)
     if hot is None:
-        return facts.join(dim.withColumnRenamed(dim_key, fact_key), fact_key, how)
-    keyed_hot = hot.withColumnRenamed(hot.columns[0], fact_key)
-    salted_facts = salt_facts(facts, keyed_hot, [fact_key], spread)
-    salted_dim = salt_dim(dim.withColumnRenamed(dim_key, fact_key), keyed_hot, [fact_key])
+        salted_facts = facts.withColumn(SALT, F.lit(0))
+        # always 0, but not a constant to the optimizer, which would drop it from the keys of the shuffle
+        salted_dim = keyed_dim.withColumn(SALT, F.pmod(F.xxhash64(fact_key), F.lit(1)).cast("int"))
+    else:
+        keyed_hot = hot.withColumnRenamed(hot.columns[0], fact_key)
+        salted_facts = salt_facts(facts, keyed_hot, [fact_key], spread)
+        salted_dim = salt_dim(keyed_dim, keyed_hot, [fact_key])
+    if how == "left":
+        anywhere = F.pmod(F.xxhash64(spread), F.lit(default_splits(facts))).cast("int")
+        salted_facts = salted_facts.withColumn(SALT, F.when(F.col(fact_key).isNull(), anywhere).otherwise(F.col(SALT)))
     return salted_facts.join(salted_dim, [fact_key, SALT], how).drop(SALT)
 
 

@@ -167,3 +167,20 @@ def test_salted_matchup_lookups_equal_plain(spark, data_root):
         plain = sorted(tuple(r) for r in fn(matchups, ratings).select(*cols).collect())
         salted = sorted(tuple(r) for r in fn(matchups, ratings, hot_rows=1).select(*cols).collect())
         assert salted == plain and len(plain) == matchups.count()
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    from rivalry.operators.skew import salted_lookup
+    facts = spark.range(4000).selectExpr("id", "if(id % 2 = 0, null, id) as team")
+    dim = spark.range(4000).selectExpr("id as key", "id * 2 as value")
+    plain_joins = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain_joins}
+    try:
+        for k, v in plain_joins.items():
+            spark.conf.set(k, v)
+        rows = salted_lookup(facts, dim, "team", "key", None, "id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, r.value) for r in rows) == [(i, None if i % 2 == 0 else 2 * i) for i in range(4000)]
+    assert len({r.task for r in rows if r.team is None}) > 1

@@ -84,3 +84,23 @@ def test_all_requests_at_once(spark, data_root):
     assert sorted(per_request[5013]) == sorted(per_request[5001]) == sorted(per_request[5019])
     single = runs.run(games, matchups, runs.RunSettings(rating_col="rating_sos", sos_iters=20)).predictions
     assert sorted(per_request[5010]) == sorted(tuple(x) for x in single.collect())
+
+
+def test_requests_publish_predictions_and_rankings(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    games = spark.read.parquet(f"{root}/games.parquet")
+    matchups = spark.read.parquet(f"{root}/matchups.parquet")
+    reqs = spark.read.parquet(f"{root}/run_requests.parquet").filter("request_id in (5001, 5005, 5014)")
+    predictions, rankings = requests.run_requested(games, matchups, reqs, scratch)
+    assert {r.request_id: r["count"] for r in predictions.groupBy("request_id").count().collect()} == \
+        {5001: matchups.count(), 5005: matchups.count()}
+    for r in requests.with_defaults(reqs).filter("request_id != 5014").collect():
+        single = runs.run(games, matchups, runs.RunSettings(r.model_type, r.rating_col, r.alpha, r.sos_weight, r.sos_iters))
+        published = rankings.filter(F.col("request_id") == r.request_id).select("Rank", "Team")
+        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, single.rankings.select("Rank", "Team").collect()))
+
+
+def test_only_invalid_requests_give_no_rows(spark, small_games, small_matchups, data_root, scratch):
+    reqs = spark.read.parquet(f"{data_root}/sf0.001/run_requests.parquet").filter("request_id in (5014, 5017)")
+    predictions, rankings = requests.run_requested(small_games, small_matchups, reqs, scratch)
+    assert predictions.count() == 0 and rankings.count() == 0
