@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivalry.session import work_dir
@@ -24,9 +24,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def saved_with_totals(df: DataFrame, name: str, **totals: Column) -> tuple[DataFrame, dict]:
+    """``saved``, and the number of ``rows`` and other totals of ``df``, taken while it is written."""
+    seen = Observation()
+    table = saved(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[total.alias(k) for k, total in totals.items()]), name)
+    return table, seen.get
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Mark a narrow saved table for broadcast if it was counted to be small; else leave the join to shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= max_rows else df
 
 
 def buckets_for(rows: int, rows_per_bucket: int) -> int:

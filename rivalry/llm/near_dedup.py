@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import buckets_for, lookup_side, read_table, saved
+from rivalry.llm.common import buckets_for, lookup_side, read_table, saved, saved_with_totals
 from rivalry.llm.graph import components
 from rivalry.llm.words import mix, shingles, word_hashes
 from rivalry.operators.skew import find_hot, hot_keys_from_counts, salted_lookup
@@ -121,25 +121,30 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """doc_id, key, block and copy (0 for one row per document and bucket) for every bucket of two documents or more."""
+def _bucket_members(sketches: DataFrame) -> tuple[DataFrame, int]:
+    """doc_id, key, block and copy (0 for one row per document and bucket) for every bucket of two documents or more, and the number of rows."""
     rows = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"),
                            F.element_at("bands", F.lit(1)).alias("first"), F.element_at("bands", F.lit(-1)).alias("last"))
     rows = rows.select("doc_id", "key", F.when(F.col("band") == 0, F.col("last")).otherwise(F.col("first")).alias("other"))
-    buckets = saved(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("leader"))
-                    .filter("n > 1"), "buckets")
-    hot = hot_keys_from_counts(buckets, "key", "n", min_rows=HOT_ROWS)
+    buckets, found = saved_with_totals(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("leader"))
+                                       .filter("n > 1"), "buckets", largest=F.max("n"))
+    hot = _hot_buckets(buckets, found)
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     # a bucket too large for one block is dealt by another band; its leader is in every block and joins them
     block = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("other"), blocks).cast("int")))
-    return saved(salted_lookup(rows, buckets, "key", "key", hot, spread="doc_id", how="inner")
-                 .select("doc_id", "key", F.posexplode(block).alias("copy", "block")), "bucket-members")
+    members, found = saved_with_totals(salted_lookup(rows, buckets, "key", "key", hot, spread="doc_id", how="inner")
+                                       .select("doc_id", "key", F.posexplode(block).alias("copy", "block")), "bucket-members")
+    return members, found["rows"]
 
 
-def _candidates(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _hot_buckets(buckets: DataFrame, found: dict) -> DataFrame | None:
+    return hot_keys_from_counts(buckets, "key", "n", min_rows=HOT_ROWS) if (found["largest"] or 0) > HOT_ROWS else None
+
+
+def _candidates(members: DataFrame, rows: int, sketches: DataFrame, similarity: float) -> DataFrame:
     """The likely links (a, b) that join the documents of each bucket and block."""
-    tasks = buckets_for(members.count(), TASK_ROWS)
+    tasks = buckets_for(rows, TASK_ROWS)
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["key", "block", "doc_id"], ignore_index=True)
@@ -157,20 +162,21 @@ def _candidates(members: DataFrame, sketches: DataFrame, similarity: float) -> D
             .groupBy("task").applyInPandas(link, "a long, b long").distinct())
 
 
-def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, partners: int) -> DataFrame:
+def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, partners: int) -> DataFrame | None:
     """Likely links (a, b) between documents of one bucket and different groups.
 
     Every document outside the largest group of its bucket names its ``partners``
-    most similar ones; ``more`` tells that it has others.
+    most similar ones; ``more`` tells that it has others.  None if every bucket lies in one group.
     """
     grouped = (members.filter("copy = 0").select("doc_id", "key")
                .join(lookup_side(roots.select(F.col("node").alias("doc_id"), "root")), "doc_id", "left")
                .select("doc_id", "key", F.coalesce("root", "doc_id").alias("root")))
-    mixed = saved(grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("rows"))
-                  .groupBy("key").agg(F.sum("rows").alias("n"), F.max(F.struct("rows", "root")).alias("largest"))
-                  .filter("n > largest.rows"), "mixed-buckets")
-    rows = salted_lookup(grouped, mixed, "key", "key", hot_keys_from_counts(mixed, "key", "n", min_rows=HOT_ROWS),
-                         spread="doc_id", how="inner")
+    mixed, found = saved_with_totals(grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("rows"))
+                                     .groupBy("key").agg(F.sum("rows").alias("n"), F.max(F.struct("rows", "root")).alias("largest"))
+                                     .filter("n > largest.rows"), "mixed-buckets", largest=F.max("n"))
+    if not found["rows"]:
+        return None
+    rows = salted_lookup(grouped, mixed, "key", "key", _hot_buckets(mixed, found), spread="doc_id", how="inner")
     # the askers of a bucket and all its rows are cut into blocks, and each pair of blocks is a cell of its own
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     asking = F.ceil((F.col("n") - F.col("largest.rows")) / BLOCK_ROWS).cast("int")
@@ -178,9 +184,9 @@ def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFr
     cell = lambda asker, block, asks: F.struct(asker.alias("asker"), block.alias("block"), F.lit(asks).alias("asks"))
     asked = F.transform(F.sequence(F.lit(0), asking - 1), lambda i: cell(i, own(blocks), False))
     asks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: cell(own(asking), i, True))
-    cells = saved(rows.select("doc_id", "key", "root", F.inline(
+    cells, found = saved_with_totals(rows.select("doc_id", "key", "root", F.inline(
         F.when(F.col("root") == F.col("largest.root"), asked).otherwise(F.concat(asked, asks)))), "mixed-members")
-    tasks = buckets_for(cells.count(), TASK_ROWS)
+    tasks = buckets_for(found["rows"], TASK_ROWS)
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -203,16 +209,16 @@ def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFr
             .groupBy("a", "b").agg(F.bool_or("more").alias("more")))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
-    """The pairs whose shingle sets really are that similar."""
+def _verified(docs: DataFrame, pairs: DataFrame, n_pairs: int, similarity: float, size: int) -> DataFrame:
+    """Those of ``n_pairs`` pairs whose shingle sets really are that similar."""
 
     def shingle_sets(batches):
         for batch in batches:
             sets = [np.unique(shingles(word_hashes(t.as_py()), size).astype(np.uint32)).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
-    sets = saved(docs.join(lookup_side(involved), "doc_id").select("doc_id", "text")
+    involved, found = saved_with_totals(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
+    sets = saved(docs.join(lookup_side(involved, rows=found["rows"]), "doc_id").select("doc_id", "text")
                  .mapInArrow(shingle_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
     @F.pandas_udf("double")
@@ -225,24 +231,27 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float, size: int) -
 
     for side, other in (("a", "b"), ("b", "a")):
         found = sets.withColumnRenamed("shingles", f"set_{side}")
-        pairs = salted_lookup(pairs, found, side, "doc_id", find_hot(pairs.select("a", "b"), side, min_rows=HOT_ROWS),
-                              spread=other, how="inner")
+        hot = find_hot(pairs.select("a", "b"), side, min_rows=HOT_ROWS) if n_pairs > HOT_ROWS else None
+        pairs = salted_lookup(pairs, found, side, "doc_id", hot, spread=other, how="inner")
     return pairs.filter(jaccard("set_a", "set_b") >= similarity).select("a", "b")
 
 
 def _linked_groups(docs: DataFrame, sketches: DataFrame, similarity: float, size: int) -> DataFrame:
     """``node`` and ``root`` for every document that a checked link ties to a smaller id."""
-    members = _bucket_members(sketches)
-    checked = saved(_candidates(members, sketches, similarity), "candidates")
-    roots, partners, more = components(_verified(docs, checked, similarity, size)), PARTNERS, True
+    members, rows = _bucket_members(sketches)
+    checked, found = saved_with_totals(_candidates(members, rows, sketches, similarity), "candidates")
+    roots, partners, more = components(_verified(docs, checked, found["rows"], similarity, size)), PARTNERS, True
     while more:
-        likely = saved(_links_between_groups(members, sketches, roots, similarity, partners), "links-between-groups")
-        more, partners = not likely.filter("more").isEmpty(), partners * 16
-        new = saved(likely.select("a", "b").join(checked, ["a", "b"], "left_anti"), "new-candidates")
-        if not new.isEmpty():
-            links = saved(_verified(docs, new, similarity, size), "new-links")
+        likely = _links_between_groups(members, sketches, roots, similarity, partners)
+        if likely is None:
+            break
+        likely, found = saved_with_totals(likely, "links-between-groups", more=F.max("more"))
+        more, partners = found["more"], partners * 16
+        new, found = saved_with_totals(likely.select("a", "b").join(checked, ["a", "b"], "left_anti"), "new-candidates")
+        if found["rows"]:
+            links, linked = saved_with_totals(_verified(docs, new, found["rows"], similarity, size), "new-links")
             checked = checked.union(new)
-            if not links.isEmpty():
+            if linked["rows"]:
                 roots = components(roots.select("node", "root").union(links))
     return roots
 
