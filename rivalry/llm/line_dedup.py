@@ -3,16 +3,17 @@
 The spread of a line is the number of distinct sites it occurs on, counted by a
 HyperLogLog sketch per line.  Sketches merge map-side, so a line on every page of
 the corpus costs one small sketch per task.  Lines whose estimate lies near the
-limit are counted exactly.  Lines that reach the limit go from every document.
+limit are counted exactly.  Lines that reach the limit go from every document,
+however much of it they are.
 
-A document that would lose half of its characters or more is left as it is: that is
-a copy of other documents, not a text with boilerplate around it, and copies are
-for the duplicate operators to judge.
+Equal texts count as one page, on the site of their smallest id.  So whole copies
+do not make boilerplate of a text, and are left to the duplicate operators.  Texts
+that differ count each: a passage in enough edited versions is boilerplate.
 
-Defined cases: null and empty texts stay as they are; a null site counts as one
-site; lines are compared without surrounding white space; lines under
-``min_chars`` characters never count; rows that repeat an id are cleaned each; an
-empty table gives an empty result.
+Defined cases: null and empty texts stay as they are; a text of nothing but
+boilerplate becomes empty; a null site counts as one site; lines are compared
+without surrounding white space; lines under ``min_chars`` characters never count;
+rows that repeat an id are cleaned each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.llm.common import lookup_side, read_table, saved
+from rivalry.operators.skew import hot_keys_from_counts, salted_lookup
 
 MIN_SITES = 5
 MIN_CHARS = 20
-MOST_REMOVED = 0.5
 SKETCH_BITS = 10
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # four standard errors of a sketch's estimate
 SPLITS = 16
@@ -33,20 +34,20 @@ MOST_BROADCAST_KEYS = 2_000_000
 # Documents and the text each keeps, with every line counted exactly.
 CLEANED_SQL = r"""
 WITH l AS (
-  SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line,
+  SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
          generate_subscripts(string_split(text, chr(10)), 1) AS n
   FROM documents WHERE text IS NOT NULL),
+p AS (
+  SELECT arg_min(coalesce(source, ''), doc_id) AS site, unnest(string_split(text, chr(10))) AS line
+  FROM documents WHERE text IS NOT NULL GROUP BY text),
 b AS (
-  SELECT trim(line, ' ') AS body FROM l WHERE length(trim(line, ' ')) >= 20
-  GROUP BY 1 HAVING count(DISTINCT coalesce(source, '')) >= 5),
+  SELECT trim(line, ' ') AS body FROM p WHERE length(trim(line, ' ')) >= 20
+  GROUP BY 1 HAVING count(DISTINCT site) >= 5),
 k AS (
-  SELECT doc_id, any_value(text) AS text,
-         coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (WHERE body IS NULL), '') AS cleaned,
-         count(body) AS removed_lines, coalesce(sum(length(line)) FILTER (WHERE body IS NOT NULL), 0) AS removed
+  SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (WHERE body IS NULL), '') AS cleaned,
+         count(body) AS removed_lines
   FROM l LEFT JOIN b ON trim(line, ' ') = body GROUP BY doc_id)
-SELECT d.doc_id,
-       CASE WHEN k.removed < 0.5 * length(d.text) THEN k.cleaned ELSE d.text END AS text,
-       CASE WHEN k.removed < 0.5 * length(d.text) THEN k.removed_lines ELSE 0 END AS removed_lines
+SELECT d.doc_id, k.cleaned AS text, coalesce(k.removed_lines, 0) AS removed_lines
 FROM documents d LEFT JOIN k USING (doc_id)
 """
 
@@ -59,11 +60,23 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _pages(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
+    """``site`` and ``line_keys`` of every text; equal texts all get the site of the smallest id."""
+    long_lines = F.filter(_lines(F.col("text")), lambda line: F.length(F.trim(line)) >= min_chars)
+    pages = docs.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.transform(long_lines, _key).alias("line_keys"))
+    copied = saved(pages.groupBy("text_key")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "site")).alias("first"),
+                        (F.min("site") < F.max("site")).alias("spread"))
+                   .filter("spread").select("text_key", "copies", F.col("first.site").alias("first_site")), "copied-texts")
+    return (salted_lookup(pages, lookup_side(copied), "text_key", "text_key", hot_keys_from_counts(copied, "text_key", "copies"), spread="doc_id")
+            .select(F.coalesce("first_site", "site").alias("site"), "line_keys"))
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``line_key`` of every line that occurs on at least ``min_sites`` sites."""
-    lines = (docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(_lines(F.col("text"))).alias("line"))
-             .filter(F.length(F.trim("line")) >= min_chars)
-             .select("site", _key(F.col("line")).alias("line_key")))
+    lines = _pages(docs, site, min_chars).select("site", F.explode("line_keys").alias("line_key"))
     spread = saved(
         lines.groupBy("line_key").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
         .filter(F.col("n") >= min_sites)
@@ -75,7 +88,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
     return saved(spread.filter(~near).select("line_key").union(exact.select("line_key")), "boilerplate")
 
 
-def without_boilerplate(docs: DataFrame, boilerplate: DataFrame, most_removed: float = MOST_REMOVED) -> DataFrame:
+def without_boilerplate(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """``row`` (all columns of ``docs``), ``cleaned`` text and ``removed_lines``."""
     # each common line meets the documents in SPLITS tasks, so that one on every page does not fill a single task
     copies = boilerplate.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
@@ -90,11 +103,9 @@ def without_boilerplate(docs: DataFrame, boilerplate: DataFrame, most_removed: f
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("text").alias("body"))
     kept = F.filter(_lines(F.col("body")), lambda line: ~F.array_contains("common", _key(line)))
     joined = rows.join(marked, F.col("id").eqNullSafe(F.col("marked_id")), "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
-    cleaned = F.array_join("kept", "\n")
-    boiled = F.col("kept").isNotNull() & (F.length(cleaned) > (1 - most_removed) * F.length("body"))
     return joined.select(
-        "row", F.when(boiled, cleaned).otherwise(F.col("body")).alias("cleaned"),
-        F.when(boiled, F.size(_lines(F.col("body"))) - F.size("kept")).otherwise(0).alias("removed_lines"))
+        "row", F.coalesce(F.array_join("kept", "\n"), "body").alias("cleaned"),
+        F.when(F.col("kept").isNotNull(), F.size(_lines(F.col("body"))) - F.size("kept")).otherwise(0).alias("removed_lines"))
 
 
 def remove_boilerplate(docs: DataFrame) -> DataFrame:

@@ -46,11 +46,20 @@ def test_boilerplate_goes_and_copies_stay(make_docs):
     rows += [(50 + i, copy, f"site{i}") for i in range(6)] + [(70, None, None), (71, "", "site1"), (72, common, "site1")]
     docs = make_docs(rows)
     got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
-    assert got == {i: t if t is None or i >= 50 else "\n".join(x for x in t.split("\n") if common not in x) for i, t, _ in rows}
+    assert got == {i: t and "\n".join(x for x in t.split("\n") if common not in x) for i, t, _ in rows}
     assert line_dedup.remove_boilerplate(docs).columns == docs.columns
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_pages_lose_long_boilerplate(make_docs):
+    """Pages that are mostly boilerplate are cleaned too, and copies on many sites do not raise a line's spread."""
+    common, copied = prose(1, 40), prose(2, 40)
+    rows = [(i, f"page {i}\n{common}", f"site{i}") for i in range(6)]
+    rows += [(10 + i, f"first\n{copied}", f"site{i}") for i in range(9)] + [(20 + i, f"page {i}\n{copied}", f"site{i}") for i in range(1, 4)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(make_docs(rows)).collect()}
+    assert got == {i: f"page {i}" if i < 6 else t for i, t, _ in rows}
+
+
 def test_cleaned_documents_match_sql(spark, data_root):
     path = f"{data_root}/sf0.01"
     con = duckdb.connect()
