@@ -3,9 +3,10 @@
 The similarity of two texts is the share of their distinct five-word shingles
 that both have.  Candidates come from ProbMinHash signatures: every shingle of a
 text arrives at random registers as a Poisson process whose rate is the
-shingle's weight, and a register keeps its first arrival.  Two texts agree in a
-register with their probability Jaccard similarity.  Bands of registers put
-likely pairs into common buckets.
+shingle's weight, and a register keeps its first arrival.  Every distinct shingle
+weighs the same, however often a text repeats it, so two texts agree in a register
+with a probability equal to their similarity.  Bands of registers put likely pairs
+into common buckets.
 
 A bucket first yields the links of its maximum spanning forest by estimated
 similarity, never all its pairs, and each link is checked on the full shingle
@@ -93,8 +94,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                     continue
                 content = np.array([(words * np.arange(3, 2 * len(words) + 3, 2, dtype=np.uint64)).sum(dtype=np.uint64),
                                     mix(words + np.arange(len(words), dtype=np.uint64) * _STEP).sum(dtype=np.uint64)])
-                elements, counts = np.unique(shingles(words, size), return_counts=True)
-                signature = prob_min_hash(elements, 1.0 + np.log(counts))
+                elements = np.unique(shingles(words, size))
+                signature = prob_min_hash(elements, np.ones(len(elements)))
                 out.append((doc_id, content.tobytes(), (signature & 0xFF).astype(np.uint8).tobytes(),
                             _band_keys(signature)))
             columns = list(zip(*out)) or [[], [], [], []]

@@ -70,6 +70,17 @@ def test_near_groups_match_brute_force(make_docs):
     assert got == groups_by_brute_force(rows)
 
 
+def test_passages_repeated_on_one_side_do_not_hide_near_copies(make_docs):
+    rows = []
+    for family in range(8):
+        base = prose(300 + family, 400)
+        passage = " ".join(base.split()[:60])
+        rows += [(2 * family, base, "s"), (2 * family + 1, edited(base, 0.01, family) + f" {passage}" * 500, "s")]
+    expected = groups_by_brute_force(rows)
+    assert len(set(expected.values())) == 8
+    assert {r.doc_id: r.group_id for r in near_dedup.near_groups(make_docs(rows)).collect()} == expected
+
+
 def test_near_groups_do_not_depend_on_block_size(make_docs, monkeypatch):
     """Buckets cut into many small blocks, few partners a pass, and pairs around the limit still give whole groups."""
     rows = []
