@@ -124,16 +124,14 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
 
 def _bucket_members(sketches: DataFrame) -> tuple[DataFrame, int]:
     """doc_id, key, block and copy (0 for one row per document and bucket) for every bucket of two documents or more, and the number of rows."""
-    rows = sketches.select("doc_id", F.posexplode("bands").alias("band", "key"),
-                           F.element_at("bands", F.lit(1)).alias("first"), F.element_at("bands", F.lit(-1)).alias("last"))
-    rows = rows.select("doc_id", "key", F.when(F.col("band") == 0, F.col("last")).otherwise(F.col("first")).alias("other"))
+    rows = sketches.select("doc_id", F.explode("bands").alias("key"))
     buckets, found = saved_with_totals(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("leader"))
                                        .filter("n > 1"), "buckets", largest=F.max("n"))
     hot = _hot_buckets(buckets, found)
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    # a bucket too large for one block is dealt by another band; its leader is in every block and joins them
+    # a bucket too large for one block is dealt evenly by id, as close copies share all else; its leader is in every block and joins them
     block = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("other"), blocks).cast("int")))
+        F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
     members, found = saved_with_totals(salted_lookup(rows, buckets, "key", "key", hot, spread="doc_id", how="inner")
                                        .select("doc_id", "key", F.posexplode(block).alias("copy", "block")), "bucket-members")
     return members, found["rows"]

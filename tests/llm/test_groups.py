@@ -94,6 +94,16 @@ def test_near_groups_do_not_depend_on_block_size(make_docs, monkeypatch):
     assert {r.doc_id: r.group_id for r in near_dedup.near_groups(make_docs(rows)).collect()} == expected
 
 
+def test_close_copies_are_dealt_evenly_to_blocks(make_docs, monkeypatch):
+    base = prose(800, 1500)
+    docs = make_docs([(i, f"{base} {prose(6000 + i, 1)}", "s") for i in range(300)])
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 30)
+    members, rows = near_dedup._bucket_members(near_dedup._sketches(docs, 5))
+    sizes = [r["count"] for r in members.groupBy("key", "block").count().collect()]
+    assert sum(sizes) == rows > 32 * 250
+    assert max(sizes) < 3 * 30
+
+
 def test_near_groups_of_odd_rows(odd_docs, make_docs):
     got = {r.doc_id: r.group_id for r in near_dedup.near_groups(odd_docs).collect()}
     assert got == {None: None, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 9}
