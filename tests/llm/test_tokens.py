@@ -42,7 +42,7 @@ def test_best_fit_takes_the_tightest_bin():
 def test_packed_pieces_restore_the_documents(odd_docs):
     got = defaultdict(list)
     sequences = defaultdict(list)
-    for r in packing.packed_documents(odd_docs).collect():
+    for r in packing.sequence_pieces(packing.packed_documents(odd_docs)).collect():
         got[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     for row in odd_docs.select("doc_id", "text").distinct().collect():
@@ -56,6 +56,18 @@ def test_packed_pieces_restore_the_documents(odd_docs):
     assert packing.packed_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_sequences_hold_the_ids_of_every_row(make_docs):
+    """Rows that share an id, or have none, keep their own ids."""
+    rows = [(1, prose(1, 3000), "s"), (1, prose(2, 2500), "s"), (None, prose(3, 40), "s"), (None, prose(4, 50), "s"), (5, None, "s"), (5, None, "s")]
+    parts = []
+    for r in packing.packed_documents(make_docs(rows)).collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length == sum(p.length for p in r.pieces) <= 2048
+        parts += [(p.doc_id or 0, p.start, ids[p.offset:p.offset + p.length]) for p in r.pieces]
+    expected = [(i or 0, s, ids[s:s + 2048]) for i, t, _ in rows for ids in [plain_ids(t, 0).tolist()] for s in range(0, len(ids), 2048)]
+    assert sorted(parts) == sorted(expected)
+
+
 @pytest.mark.parametrize("ids", [[], [0], [65535] * 5000, list(range(5000)), [1, 2, 3] * 3000])
 def test_coder_restores_ids(ids):
     ids = np.array(ids, np.uint32)
