@@ -11,7 +11,8 @@ least 0.8 of its shingles.
 
 Defined cases: null and empty texts have no notices; a notice has five words or
 more; a notice that a text repeats is reported once per place; rows that repeat an
-id are scanned each; of overlapping notices the best contained is reported; an empty table gives an empty result; other columns are ignored.
+id are scanned each; of overlapping notices the one that shares most shingles with
+the text is reported; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ class NoticeIndex:
         for factor in _FACTORS:
             for length, found in _window_minima(_reordered(values, factor), list(self.by_length)).items():
                 minima.setdefault(length, []).append(found[::max(1, length // 8)])
-        best: dict[tuple[str, int], tuple[float, int]] = {}
+        best: dict[tuple[str, int], tuple[int, float, int]] = {}
         for length, keys in self._keys(minima).items():
             step = max(1, length // 8)
             for key, table, band in zip(keys, self.seen[length], self.by_length[length]):
@@ -94,16 +95,17 @@ class NoticeIndex:
                     for number in band.get(int(key[at]), ()):
                         first = max(0, at * step - step)
                         inside = np.flatnonzero(np.isin(values[first:at * step + length + step], self.shingles[number]))
-                        share = len(np.unique(values[first + inside])) / len(self.shingles[number])
+                        common = len(np.unique(values[first + inside]))
+                        share = common / len(self.shingles[number])
                         if share >= CONTAINED:
                             start, end = first + int(inside[0]), first + int(inside[-1]) + SHINGLE_WORDS
-                            best[self.names[number], start] = max(best.get((self.names[number], start), (0.0, 0)), (share, end - start))
-        # where notices overlap, as those of two versions of a licence do, the best contained one stands
-        kept, ends = [], {}
-        for (name, start), (share, n) in sorted(best.items(), key=lambda x: (-x[1][0], -x[1][1], x[0])):
-            if not any(s < start + n and start < e and (top > share or name == other) for s, e, top, other in ends.values()):
+                            best[self.names[number], start] = max(best.get((self.names[number], start), (0, 0.0, 0)), (common, share, end - start))
+        # where notices overlap, as those of two versions of a licence do, or a licence and what it quotes, the one with most of the text stands
+        kept, ends = [], []
+        for (name, start), (common, share, n) in sorted(best.items(), key=lambda x: (*(-v for v in x[1]), x[0])):
+            if not any(s < start + n and start < e and (top > (common, share) or name == other) for s, e, top, other in ends):
                 kept.append((name, start, n, share))
-                ends[name, start] = (start, start + n, share, name)
+                ends.append((start, start + n, (common, share), name))
         return sorted(kept, key=lambda x: (x[1], x[0]))
 
 

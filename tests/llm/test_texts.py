@@ -91,7 +91,7 @@ def test_benchmark_items_are_found_with_replaced_words(spark, make_docs):
 def test_every_licence_notice_is_found_where_it_stands(make_docs):
     notices = [(name, text) for name, texts in LICENCE_NOTICES.items() for text in texts]
     rows = [(i, f"{prose(i, 40 + i)}\n{text.upper()}\n{prose(90 + i, 30)}", "s") for i, (_, text) in enumerate(notices)]
-    rows += [(100, None, None), (101, "", "s"), (102, "the licence of this text is unclear to me", "s"), (103, prose(5, 3000), "s")]
+    rows += [(1000, None, None), (1001, "", "s"), (1002, "the licence of this text is unclear to me", "s"), (1003, prose(5, 3000), "s")]
     got = defaultdict(list)
     for r in licence_scan.licence_notices(make_docs(rows)).collect():
         got[r.doc_id].append((r.licence, r.start_word, r.contained))
@@ -100,6 +100,21 @@ def test_every_licence_notice_is_found_where_it_stands(make_docs):
         assert (name, 40 + i, 1.0) in got[i]
 
 
+def test_changed_and_named_notices_are_found():
+    index = licence_scan.NoticeIndex(LICENCE_NOTICES)
+    for name, text in [(name, text) for name, texts in LICENCE_NOTICES.items() for text in texts if len(text.split()) > 31]:
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        assert [found[0] for found in index.scan(f"{prose(1, 50)} {' '.join(words)} {prose(2, 50)}")] == [name]
+    # made-up authors
+    for name, text in [
+            ("CC0-1.0", "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to Some Book."),
+            ("CC-BY-SA-4.0", "This article is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+            ("CC-BY-NC-4.0", "Our photos are licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
+            ("Unlicense", LICENCE_NOTICES["Unlicense"][0]), ("Zlib", LICENCE_NOTICES["Zlib"][0]), ("BSL-1.0", LICENCE_NOTICES["BSL-1.0"][0])]:
+        assert [found[0] for found in index.scan(f"{prose(3, 50)} {text} {prose(4, 50)}")] == [name]
+
+
 def test_archive_restores_records_and_refers_to_one_response(spark):
     body = "<p>" + "ä" * 600
     rows = [(1, "http://a/1", body), (2, "http://a/2", body), (3, None, body), (4, "http://a/4\r\nX: y", "short"), (5, "u", "short"),
