@@ -6,11 +6,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from league_rows import GAME_COLUMNS, MATCHUP_COLUMNS
 from rivalry.session import build_session
 
-GAME_COLUMNS = "game_id long, home_id long, home_team string, away_id long, away_team string, home_pts double, away_pts double"
-MATCHUP_COLUMNS = "match_id long, team1_id long, team1 string, team2_id long, team2 string"
-
 # A four-team league: a draw (game 2), a repeated pairing (Ash-Birch) and a
 # team with no away games (Dogwood).
 SMALL_LEAGUE = [
@@ -59,7 +57,3 @@ def small_games(spark):
 @pytest.fixture(scope="session")
 def small_matchups(spark):
     return spark.createDataFrame(SMALL_MATCHUPS, MATCHUP_COLUMNS)
-
-
-def by_key(df, key):
-    return {r[key]: r.asDict() for r in df.collect()}

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as S
 from pyspark.sql import functions as F
 
-from conftest import GAME_COLUMNS, by_key
+from league_rows import GAME_COLUMNS, by_key
 from rivalry.operators import ranking as rk
 from rivalry.operators import ratings as rt
 from rivalry.operators.team_rows import team_rows

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import MATCHUP_COLUMNS
+from league_rows import MATCHUP_COLUMNS
 from rivalry.operators import predict as pr
 from rivalry.plans import league, requests, runs
 from rivalry.sources.tables import MissingColumnsError, read_games

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import by_key
+from league_rows import by_key
 from rivalry.operators import model as md
 from rivalry.operators import predict as pr
 from rivalry.operators import ranking as rk

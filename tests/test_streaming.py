@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import GAME_COLUMNS
+from league_rows import GAME_COLUMNS
 from rivalry.operators import ranking as rk
 from rivalry.plans import league
 from rivalry.sources import uploads as up
