@@ -33,14 +33,18 @@ def word_hashes(text: str | None) -> np.ndarray:
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    return span_hashes(data, edges[::2], edges[1::2])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per span of bytes; the spans are in order and don't overlap."""
     if len(data) <= _CHUNK:
         return _hash_spans(data, starts, ends)
     parts, first = [], 0
-    while first < len(starts):  # long texts go through in pieces that end between words
+    while first < len(starts):  # long data go through in pieces that end between spans
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _CHUNK, "right")))
         at, to = starts[first], ends[last - 1]
-        if to - at > _CHUNK:  # one word longer than a piece
+        if to - at > _CHUNK:  # one span longer than a piece
             parts.append(np.array([_hash_long(data[at:to])], np.uint64))
         else:
             parts.append(_hash_spans(data[at:to], starts[first:last] - at, ends[first:last] - at))
