@@ -5,8 +5,8 @@ ranks every team, predicts every matchup with the baseline (rating difference)
 or the linear (ridge) model, and publishes:
 
 ``history/<table>/run_id=<stamp>/``  one copy per stamp; rerunning a stamp
-                                     replaces its partition (dynamic overwrite),
-                                     so a run stopped half-way is simply rerun
+                                     replaces all that it published, so a run
+                                     stopped half-way is simply rerun
 ``runs/<stamp>/predictions_csv/``    the headed CSV export, ordered by GameID
 ``latest/<table>/``                  the last run's outputs, overwritten
 
@@ -28,6 +28,7 @@ from rivalry.operators import ranking as rk
 from rivalry.operators import ratings as rt
 from rivalry.plans import league
 from rivalry.session import materialize, work_dir
+from rivalry.sources import csv_files as cf
 from rivalry.sources.tables import League, has_team_ids, table_path
 
 MODEL_TYPES = ("baseline", "linear")
@@ -160,29 +161,38 @@ def read_rankings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RANKINGS_EXPORT_SCHEMA).parquet(path)
 
 
-def _write_history(df: DataFrame, path: str, run_id: str) -> None:
-    (df.withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def _write_history(df: DataFrame, hist: str, table: str, run_id: str) -> None:
+    # the stamp's own folder is overwritten, also by a run without rows
+    df.write.mode("overwrite").parquet(f"{hist}/{table}/run_id={run_id}")
+
+
+def read_history(spark: SparkSession, out_dir: str, table: str, run_id: str | None = None) -> DataFrame:
+    """A published table of all stamps, or of one: ``predictions``, ``rankings``, ``summary`` or ``model_fit``."""
+    kept = spark.read.schema(HISTORY_SCHEMAS[table] + ", run_id string").parquet(f"{out_dir}/history/{table}")
+    return kept if run_id is None else kept.filter(F.col("run_id") == run_id)
+
+
+def _published_predictions(spark: SparkSession, out_dir: str, run_id: str, outputs: RunOutputs) -> DataFrame:
+    """A stamp's predictions; match ids are kept as text and come back in the run's own type."""
+    kind = outputs.predictions.schema["GameID"].dataType
+    preds = read_history(spark, out_dir, "predictions", run_id).withColumn("GameID", F.col("GameID").cast(kind))
+    return preds.select(*pr.PREDICTION_COLUMNS)
 
 
 def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str) -> None:
-    """Write the run's history partitions, its CSV export and the latest copies."""
+    """Write the run's part of the history, its CSV export and the latest copies."""
     hist = f"{out_dir}/history"
-    _write_history(outputs.predictions, f"{hist}/predictions", run_id)
-    _write_history(rankings_export(outputs.rankings), f"{hist}/rankings", run_id)
+    _write_history(outputs.predictions.withColumn("GameID", F.col("GameID").cast("string")), hist, "predictions", run_id)
+    _write_history(rankings_export(outputs.rankings), hist, "rankings", run_id)
     settings = {"model_type": F.lit(outputs.settings.model_type), "rating_col": F.lit(outputs.settings.rating_col)}
-    _write_history(outputs.summary.withColumns(settings), f"{hist}/summary", run_id)
-    if outputs.fit is not None:
-        _write_history(outputs.fit, f"{hist}/model_fit", run_id)
+    _write_history(outputs.summary.withColumns(settings), hist, "summary", run_id)
+    no_fit = spark.createDataFrame([], HISTORY_SCHEMAS["model_fit"])
+    _write_history(no_fit if outputs.fit is None else outputs.fit.select(no_fit.columns), hist, "model_fit", run_id)
     # exports are made from the written history, so nothing upstream is recomputed
-    stamp = F.col("run_id") == run_id
-    # (with their schema: a run without matchups or games leaves no files to take it from)
-    preds = spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{hist}/predictions").filter(stamp).drop("run_id")
-    ranks = spark.read.schema(_RANKINGS_HISTORY_SCHEMA).parquet(f"{hist}/rankings").filter(stamp).drop("run_id")
+    preds = _published_predictions(spark, out_dir, run_id, outputs)
     write_predictions_csv(preds, f"{out_dir}/runs/{run_id}/predictions_csv")
     write_predictions_csv(preds, f"{out_dir}/latest/predictions_csv")
-    write_rankings(ranks, f"{out_dir}/latest/rankings")
+    write_rankings(read_history(spark, out_dir, "rankings", run_id), f"{out_dir}/latest/rankings")
 
 
 def run_and_publish(spark: SparkSession, root: str, settings: RunSettings, out_dir: str,
@@ -192,23 +202,37 @@ def run_and_publish(spark: SparkSession, root: str, settings: RunSettings, out_d
     ``key`` is ``team_id`` or ``team``; by default teams are keyed by exact name when the games table lacks an id column.
     """
     lg = League(spark, root)
-    run_id = run_id or run_stamp()
     key = key or ("team_id" if has_team_ids(spark, table_path(root, "games")) else "team")
-    publish(spark, run(lg.games(), lg.matchups(), settings, key), out_dir, run_id)
-    preds = spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{out_dir}/history/predictions")
-    return preds.filter(F.col("run_id") == run_id).select(*pr.PREDICTION_COLUMNS)
-
-
-_PREDICTIONS_HISTORY_SCHEMA = T.StructType([
-    T.StructField("GameID", T.LongType()),
-    T.StructField("Team1", T.StringType()),
-    T.StructField("Team2", T.StringType()),
-    T.StructField("PredictedWinner", T.StringType()),
-    T.StructField("PredictedMargin", T.DoubleType()),
-    T.StructField("Team1_WinMargin", T.DoubleType()),
-    T.StructField("run_id", T.StringType()),
-])
-_RANKINGS_HISTORY_SCHEMA = T.StructType([*RANKINGS_EXPORT_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+    return publish_run(spark, run(lg.games(), lg.matchups(), settings, key), out_dir, run_id)
+
+
+def run_csv_files(spark: SparkSession, games_path: str, matchups_path: str, settings: RunSettings, out_dir: str,
+                  run_id: str | None = None) -> DataFrame:
+    """A full run over two CSV files with header lines (or folders of such files); returns the published predictions.
+
+    Columns are found by header alias, whatever their order; a missing required one stops the run before
+    anything is written.  Match ids may be any text.  Without both team id columns, teams are keyed by exact name.
+    """
+    games = cf.read_games_csv(spark, games_path)
+    matchups = cf.to_matchups(cf.read_matchups_csv(spark, matchups_path))
+    # text is parsed once; the run reads the games several times
+    outputs = run(materialize(cf.to_games(games)), materialize(matchups), settings, "team_id" if cf.id_mode(games) else "team")
+    return publish_run(spark, outputs, out_dir, run_id)
+
+
+def publish_run(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Publish under ``run_id`` (by default the present time) and return the predictions read back."""
+    run_id = run_id or run_stamp()
+    publish(spark, outputs, out_dir, run_id)
+    return _published_predictions(spark, out_dir, run_id, outputs)
+
+
+HISTORY_SCHEMAS = {
+    "predictions": "GameID string, Team1 string, Team2 string, PredictedWinner string, PredictedMargin double, Team1_WinMargin double",
+    "rankings": "Rank bigint, Team string, Rating double",
+    "summary": "n_games bigint, n_matchups bigint, n_teams_ranked bigint, model_type string, rating_col string",
+    "model_fit": "rating_col string, n bigint, coef double, intercept double, rmse double, r2 double",
+}
 
 
 # ---- jobs -----------------------------------------------------------------------------
@@ -240,11 +264,14 @@ def name_mode_linear_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per published stamp: its settings, what it counted, and its model fit (null without a model)."""
-    fits = spark.read.parquet(f"{out_dir}/history/model_fit").select("run_id", "n", "coef", "intercept", "rmse", "r2")
-    return (spark.read.parquet(f"{out_dir}/history/summary").join(fits, "run_id", "left")
-            .select(F.col("run_id").cast("string"), "model_type", "rating_col", "n_games", "n_matchups", "n_teams_ranked",
-                    "n", "coef", "intercept", "rmse", "r2"))
+    """One row per published stamp: its settings, the rows that are kept under it, and its model fit (null without a model)."""
+    def kept(table: str, name: str) -> DataFrame:
+        return read_history(spark, out_dir, table).groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+
+    fits = read_history(spark, out_dir, "model_fit").select("run_id", "n", "coef", "intercept", "rmse", "r2")
+    return (read_history(spark, out_dir, "summary").select("run_id", "model_type", "rating_col", "n_games")
+            .join(kept("predictions", "n_matchups"), "run_id", "left").join(kept("rankings", "n_teams_ranked"), "run_id", "left")
+            .na.fill(0, ["n_matchups", "n_teams_ranked"]).join(fits, "run_id", "left"))
 
 
 HISTORY_RUNS = [
@@ -272,7 +299,7 @@ def publish_history(spark: SparkSession, root: str) -> DataFrame:
     out_dir = work_dir(spark, "publish_history")
     for stamp in PUBLISH_HISTORY_STAMPS:
         run_and_publish(spark, root, RunSettings(), out_dir, stamp)
-    return (spark.read.schema(_PREDICTIONS_HISTORY_SCHEMA).parquet(f"{out_dir}/history/predictions")
+    return (read_history(spark, out_dir, "predictions").withColumn("GameID", F.col("GameID").cast("bigint"))
             .select("run_id", *pr.PREDICTION_COLUMNS))
 
 

@@ -12,7 +12,7 @@ canonical column of the same name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.functions.csvtext import missing_to_null
@@ -25,6 +25,10 @@ from rivalry.sources.uploads import (
 )
 
 
+# a games file may number its games; the names of such a column are those of a matchup's id
+GAME_FILE_ALIASES = {**GAME_ROLE_ALIASES, "game_id": MATCHUP_ROLE_ALIASES["match_id"]}
+
+
 def normalized(name: str) -> str:
     return name.strip().lower().replace(" ", "_").replace("-", "_")
 
@@ -67,9 +71,9 @@ def _conform(df: DataFrame, aliases, required, numbers: dict[str, str], table: s
 
 
 def conform_games(df: DataFrame) -> DataFrame:
-    """Games with canonical ``home_team, away_team, home_score, away_score`` and optional ids."""
-    numbers = {"home_score": "double", "away_score": "double", "home_id": "long", "away_id": "long"}
-    return _conform(df, GAME_ROLE_ALIASES, GAME_REQUIRED, numbers, "games")
+    """Games with canonical ``home_team, away_team, home_score, away_score`` and optional team and game ids."""
+    numbers = {"home_score": "double", "away_score": "double", "home_id": "long", "away_id": "long", "game_id": "long"}
+    return _conform(df, GAME_FILE_ALIASES, GAME_REQUIRED, numbers, "games")
 
 
 def conform_matchups(df: DataFrame) -> DataFrame:
@@ -78,9 +82,13 @@ def conform_matchups(df: DataFrame) -> DataFrame:
     return _conform(df, MATCHUP_ROLE_ALIASES, MATCHUP_REQUIRED, numbers, "matchups")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, white space kept, missing-value tokens as nulls."""
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Every column as text, white space kept, missing-value tokens as nulls.
+
+    ``line_breaks`` says that quoted cells may hold line breaks.  Each file is then read by one task;
+    without it, Spark splits large files.
+    """
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": line_breaks}
     header = spark.read.options(**options).csv(path).first()  # read as data: Spark would rename equal headers
     names = [name if name is not None else f"_c{i}" for i, name in enumerate(header or [])]
     schema = ", ".join(f"_c{i} string" for i in range(len(names)))
@@ -88,12 +96,12 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return positional.select(*[missing_to_null(F.col(f"_c{i}")).alias(n) for i, n in enumerate(names)])
 
 
-def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
-    return conform_games(read_csv_text(spark, path))
+def read_games_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    return conform_games(read_csv_text(spark, path, line_breaks))
 
 
-def read_matchups_csv(spark: SparkSession, path: str) -> DataFrame:
-    return conform_matchups(read_csv_text(spark, path))
+def read_matchups_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    return conform_matchups(read_csv_text(spark, path, line_breaks))
 
 
 def id_mode(games: DataFrame) -> bool:
@@ -101,17 +109,20 @@ def id_mode(games: DataFrame) -> bool:
     return {"home_id", "away_id"} <= set(games.columns)
 
 
-def to_games(conformed: DataFrame, order_col: str | None = None) -> DataFrame:
+def _column_or_null(df: DataFrame, name: str, kind: str) -> Column:
+    return (F.col(name) if name in df.columns else F.lit(None).cast(kind)).alias(name)
+
+
+def to_games(conformed: DataFrame) -> DataFrame:
     """Conformed games in the operators' columns.
 
     Ids are kept only when both id columns exist (id mode); otherwise teams are
-    keyed by name.  ``order_col`` (such as a game number) orders the name choice
-    for an id; without one the smallest name on the home side is taken.
+    keyed by name.  Game ids order the name choice for a team id; without them
+    the smallest name on the home side is taken.
     """
     ids = id_mode(conformed)
-    game_id = lenient_id(F.col(order_col).cast("string")) if order_col else F.lit(None).cast("bigint")
     return conformed.select(
-        game_id.alias("game_id"),
+        _column_or_null(conformed, "game_id", "bigint"),
         (F.col("home_id") if ids else F.lit(None).cast("bigint")).alias("home_id"),
         F.col("home_team"),
         (F.col("away_id") if ids else F.lit(None).cast("bigint")).alias("away_id"),
@@ -119,3 +130,9 @@ def to_games(conformed: DataFrame, order_col: str | None = None) -> DataFrame:
         F.col("home_score").alias("home_pts"),
         F.col("away_score").alias("away_pts"),
     )
+
+
+def to_matchups(conformed: DataFrame) -> DataFrame:
+    """Conformed matchups in the operators' columns; match ids stay text, missing columns are null."""
+    kinds = {"match_id": "string", "team1_id": "bigint", "team1": "string", "team2_id": "bigint", "team2": "string"}
+    return conformed.select(*[_column_or_null(conformed, name, kind) for name, kind in kinds.items()])

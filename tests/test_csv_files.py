@@ -1,10 +1,13 @@
 """Headed CSV files conformed by header alias, and the signed margin step."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from league_rows import GAME_COLUMNS, MATCHUP_COLUMNS
 from rivalry.operators import predict as pr
-from rivalry.plans import league
+from rivalry.plans import league, runs
 from rivalry.sources import csv_files as cf
 
 
@@ -56,3 +59,43 @@ def test_signed_margin_replaces_a_stale_column(spark):
     assert got == [-2.5, 0.0] and str(got[1]) == "0.0"
     with pytest.raises(ValueError):
         pr.signed_margin(df.drop("PredictedMargin"))
+
+
+# made-up league in files: padded, quoted and broken names, aliases in odd order, junk cells, CRLF line ends
+GAMES_FILE = ('Away Team,GameID,homeid,AwayID,HomeTeam,home-pts,AwayPts,HomeTeam\r\n'
+              'Birch,2,1,2,ignored,30,20," Ash, Jr "\r\n'
+              '"Two\nLines",1,2,3,ignored,25,2.5e1,"Bir""ch"""\r\n'
+              '" Ash, Jr ",3,3,1,ignored,NA,24,"Two\nLines"\r\n')
+MATCHUPS_FILE = ('Team B,id,GameID,Team A,Team1_ID,Team2_ID,Team1_WinMargin\n'
+                 'Birch,x,m-1,"Two\nLines",3,2,\n'
+                 'None,y,007," Ash, Jr ",1,,\n')
+
+
+def test_run_from_two_files(spark, scratch):
+    games = [(2, 1, " Ash, Jr ", 2, "Birch", 30.0, 20.0), (1, 2, 'Bir"ch"', 3, "Two\nLines", 25.0, 25.0),
+             (3, 3, "Two\nLines", 1, " Ash, Jr ", None, 24.0)]
+    matchups = [("m-1", 3, "Two\nLines", 2, "Birch"), ("007", 1, " Ash, Jr ", None, None)]
+    for settings in (runs.RunSettings(), runs.RunSettings(model_type="linear", rating_col="rating_sos")):
+        expected = runs.run(spark.createDataFrame(games, GAME_COLUMNS),
+                            spark.createDataFrame(matchups, MATCHUP_COLUMNS.replace("match_id long", "match_id string")), settings)
+        got = runs.run_csv_files(spark, _write(scratch, "Train.csv", GAMES_FILE), _write(scratch, "Derbies.csv", MATCHUPS_FILE),
+                                 settings, f"{scratch}/out", "20270110_120000")
+        assert dict(got.dtypes)["GameID"] == "string"
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.predictions.collect()))
+    assert {r.GameID for r in runs.read_predictions_csv(spark, f"{scratch}/out/latest/predictions_csv").collect()} == {"m-1", "007"}
+    assert {r.Team for r in runs.read_rankings(spark, f"{scratch}/out/latest/rankings").collect()} == {" Ash, Jr ", 'Bir"ch"', "Two\nLines"}
+
+
+def test_run_stops_before_writing_when_a_column_is_missing(spark, scratch):
+    bad = _write(scratch, "Bad.csv", "HomeTeam,AwayTeam,HomePts\nAsh,Birch,3\n")
+    with pytest.raises(ValueError, match=r"away_score.*awaypts.*HomePts"):
+        runs.run_csv_files(spark, bad, _write(scratch, "Derbies.csv", MATCHUPS_FILE), runs.RunSettings(), f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_files_without_ids_run_by_name(spark, scratch):
+    games = _write(scratch, "Train.csv", "HomeTeam,AwayTeam,HomePts,AwayPts\nAsh,Birch,30,20\nBirch,Ash,10,12\n")
+    matchups = _write(scratch, "Test.csv", "Home,Away\n Ash ,Birch\n")
+    row = runs.run_csv_files(spark, games, matchups, runs.RunSettings(), f"{scratch}/out").first()
+    # Ash leads by 10 and 2 points in two games: 6 a game, shrunk by 2 / 7
+    assert (row.GameID, row.Team1, row.PredictedWinner, row.PredictedMargin) == (None, " Ash ", " Ash ", 3.43)

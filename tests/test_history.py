@@ -34,3 +34,16 @@ def test_folder_rankings_are_those_of_the_chosen_file(spark, data_root):
                 .select("batch_id", "Rank", "team_id", "Team", F.round("Rating", 9)))
     got = upload_jobs.upload_batch_rankings(spark, root).select("batch_id", "Rank", "team_id", "Team", F.round("Rating", 9))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())) and got.count()
+
+
+def test_a_rerun_replaces_everything_its_stamp_published(spark, scratch, small_games, small_matchups):
+    stamp = "20270110_120000"
+    runs.publish_run(spark, runs.run(small_games, small_matchups, runs.RunSettings(model_type="linear")), scratch, stamp)
+    first = runs.history_summary(spark, scratch).first()
+    assert (first.model_type, first.n_matchups, first.n) == ("linear", 5, 6) and first.coef is not None
+    again = runs.publish_run(spark, runs.run(small_games.filter("game_id < 4"), small_matchups.limit(0)), scratch, stamp)
+    assert again.count() == 0 and runs.read_history(spark, scratch, "predictions").count() == 0
+    assert runs.read_predictions_csv(spark, f"{scratch}/latest/predictions_csv").count() == 0
+    summary = runs.history_summary(spark, scratch).collect()
+    assert [tuple(r) for r in summary] == [(stamp, "baseline", "rating_shrunk", 3, 0, 3, None, None, None, None, None)]
+    assert runs.read_rankings(spark, f"{scratch}/latest/rankings").count() == 3
