@@ -16,6 +16,7 @@ as a home edge; it is still added for team 1 in neutral-site matchups.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,11 @@ RIDGE_PENALTY = 1.0
 
 
 def rated_games(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
+                by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000, keep: tuple[str, ...] = ()) -> DataFrame:
     """Games with ``home_rating`` and ``away_rating``, null for unknown sides; ``rating_col`` may have any type.
 
+    Other columns of the games are dropped unless listed in ``keep``.
+
     With ``key='team'`` sides are matched by exact name instead of id.  When the
     ratings carry ``games_played`` (and no groups), teams with a large share of the
     games are salted in both lookups.
@@ -37,7 +40,7 @@ def rated_games(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_
     if not by and "games_played" in ratings.columns:
         hot = skew.hot_keys_from_counts(ratings.select(key, "games_played"), key, "games_played", min_rows=hot_rows)
     r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
-    facts = games.select(*by, *dict.fromkeys(["game_id", "home_id", "away_id", home_key, away_key, "home_pts", "away_pts"]))
+    facts = games.select(*by, *dict.fromkeys(["game_id", "home_id", "away_id", home_key, away_key, "home_pts", "away_pts", *keep]))
     if by:
         home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("home_rating"))
         away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("away_rating"))
@@ -47,17 +50,17 @@ def rated_games(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_
 
 
 def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",
-                 by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000) -> DataFrame:
-    """One row per game: ``*by, game_id, home_id, away_id, rating_diff, margin``.
+                 by: tuple[str, ...] = (), key: str = "team_id", hot_rows: int = 100_000, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per game: ``*by, game_id, home_id, away_id, rating_diff, margin, *keep``.
 
     ``rating_diff`` is the home minus away rating when both sides are known and
     rated, else 0.0; ``margin`` is home minus away points, null if a score is
     missing.
     """
-    return rated_games(games, ratings, rating_col, by, key, hot_rows).select(
+    return rated_games(games, ratings, rating_col, by, key, hot_rows, keep).select(
         *by, "game_id", "home_id", "away_id",
         F.coalesce(F.col("home_rating") - F.col("away_rating"), F.lit(0.0)).alias("rating_diff"),
-        (F.col("home_pts") - F.col("away_pts")).alias("margin"),
+        (F.col("home_pts") - F.col("away_pts")).alias("margin"), *keep,
     )
 
 
@@ -88,6 +91,31 @@ def ridge_fit(training: DataFrame, penalty: float = RIDGE_PENALTY, by: tuple[str
     )
 
 
+def ridge_fit_several(training: DataFrame, features: list[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
+    """The ridge model of ``margin`` on several features: one row with ``n, intercept, terms, rmse, r2``.
+
+    ``terms`` maps each feature to its coefficient.  One aggregate gives the centred sums of all pairs of
+    columns; what is left is a linear system with a row per feature.  All are null without rows.
+    """
+    columns = [*features, "margin"]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    sums = (training.filter(F.col("margin").isNotNull())
+            .agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in columns]).alias("means"),
+                 F.array(*[F.covar_pop(columns[i], columns[j]) for i, j in pairs]).alias("covariances")).first())
+    schema = "n bigint, intercept double, terms map<string, double>, rmse double, r2 double"
+    if not sums.n:
+        return training.sparkSession.createDataFrame([(0, None, None, None, None)], schema)
+    spread = np.zeros((len(columns), len(columns)))
+    for (i, j), covariance in zip(pairs, sums.covariances):
+        spread[i, j] = spread[j, i] = covariance * sums.n
+    sxx, sxy, syy = spread[:-1, :-1], spread[:-1, -1], spread[-1, -1]
+    coefs = np.linalg.solve(sxx + penalty * np.eye(len(features)), sxy)
+    sse = max(0.0, float(syy - 2 * coefs @ sxy + coefs @ sxx @ coefs))
+    row = (sums.n, float(sums.means[-1] - coefs @ np.array(sums.means[:-1])), dict(zip(features, map(float, coefs))),
+           (sse / sums.n) ** 0.5, 1 - sse / float(syy) if syy else 1.0)
+    return training.sparkSession.createDataFrame([row], schema)
+
+
 def coefficient_table(fits: DataFrame, key: str = "rating_col") -> DataFrame:
     """One row per model term: ``key, term, value``."""
     return fits.select(

@@ -109,6 +109,16 @@ def outcome(game_id: Column, team1: Column, team2: Column, margin: Column) -> li
     ]
 
 
+def margin_outcome(margin: Column) -> list[Column]:
+    """The prediction columns of a matchup from its margin alone, all three null without one; names play no part."""
+    signed = F.when(margin >= 0, round_half_even_2(margin)).when(margin < 0, -round_half_even_2(-margin)) + F.lit(0.0)
+    return [
+        F.col("match_id").alias("GameID"), F.col("team1").alias("Team1"), F.col("team2").alias("Team2"),
+        F.when(margin >= 0, F.col("team1")).when(margin < 0, F.col("team2")).alias("PredictedWinner"),
+        F.abs(signed).alias("PredictedMargin"), signed.alias("Team1_WinMargin"),
+    ]
+
+
 def signed_margin(predictions: DataFrame) -> DataFrame:
     """Recompute ``Team1_WinMargin`` from ``PredictedWinner`` and ``PredictedMargin``.
 

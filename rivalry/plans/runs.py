@@ -186,8 +186,10 @@ def publish(spark: SparkSession, outputs: RunOutputs, out_dir: str, run_id: str)
     _write_history(rankings_export(outputs.rankings), hist, "rankings", run_id)
     settings = {"model_type": F.lit(outputs.settings.model_type), "rating_col": F.lit(outputs.settings.rating_col)}
     _write_history(outputs.summary.withColumns(settings), hist, "summary", run_id)
-    no_fit = spark.createDataFrame([], HISTORY_SCHEMAS["model_fit"])
-    _write_history(no_fit if outputs.fit is None else outputs.fit.select(no_fit.columns), hist, "model_fit", run_id)
+    fit = spark.createDataFrame([], HISTORY_SCHEMAS["model_fit"])
+    if outputs.fit is not None:  # what a model doesn't have is null
+        fit = fit.unionByName(outputs.fit, allowMissingColumns=True)
+    _write_history(fit, hist, "model_fit", run_id)
     # exports are made from the written history, so nothing upstream is recomputed
     preds = _published_predictions(spark, out_dir, run_id, outputs)
     write_predictions_csv(preds, f"{out_dir}/runs/{run_id}/predictions_csv")
@@ -231,7 +233,8 @@ HISTORY_SCHEMAS = {
     "predictions": "GameID string, Team1 string, Team2 string, PredictedWinner string, PredictedMargin double, Team1_WinMargin double",
     "rankings": "Rank bigint, Team string, Rating double",
     "summary": "n_games bigint, n_matchups bigint, n_teams_ranked bigint, model_type string, rating_col string",
-    "model_fit": "rating_col string, n bigint, coef double, intercept double, rmse double, r2 double",
+    "model_fit": "rating_col string, n bigint, coef double, intercept double, rmse double, r2 double, "
+                 "terms map<string, double>",
 }
 
 
