@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -277,6 +277,19 @@ def history_summary(spark: SparkSession, out_dir: str) -> DataFrame:
             .na.fill(0, ["n_matchups", "n_teams_ranked"]).join(fits, "run_id", "left"))
 
 
+def published_diff(spark: SparkSession, out_dir: str, before: str, after: str) -> DataFrame:
+    """The predictions that two published runs don't hold equally often, as whole rows with ``n_before`` and ``n_after``.
+
+    ``change`` is ``removed`` or ``added`` if only one of the runs has the match id, else ``changed``.
+    """
+    counts = [F.count_if(F.col("run_id") == stamp).alias(name) for stamp, name in ((before, "n_before"), (after, "n_after"))]
+    both = read_history(spark, out_dir, "predictions").filter(F.col("run_id").isin(before, after))
+    held = both.groupBy(*pr.PREDICTION_COLUMNS).agg(*counts)
+    match = Window.partitionBy("GameID")
+    change = (F.when(F.sum("n_after").over(match) == 0, "removed").when(F.sum("n_before").over(match) == 0, "added").otherwise("changed"))
+    return held.withColumn("change", change).filter("n_before != n_after").select("change", *pr.PREDICTION_COLUMNS, "n_before", "n_after")
+
+
 HISTORY_RUNS = [
     ("20270110_120000", RunSettings()),
     ("20270110_130000", RunSettings(rating_col="rating_sos")),

@@ -52,10 +52,15 @@ SOS_SCHEMA = T.StructType([
 
 def read_games_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Games landing in ``path`` (parquet files) as a stream with the declared schema."""
+    return without_odd_scores(read_delivered_games(spark, path, max_files_per_trigger))
+
+
+def read_delivered_games(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same stream with scores as they were delivered."""
     reader = spark.readStream.schema(GAMES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return without_odd_scores(reader.parquet(path))
+    return reader.parquet(path)
 
 
 def _start(df: DataFrame, mode: str, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:

@@ -47,3 +47,17 @@ def test_a_rerun_replaces_everything_its_stamp_published(spark, scratch, small_g
     summary = runs.history_summary(spark, scratch).collect()
     assert [tuple(r) for r in summary] == [(stamp, "baseline", "rating_shrunk", 3, 0, 3, None, None, None, None, None)]
     assert runs.read_rankings(spark, f"{scratch}/latest/rankings").count() == 3
+
+
+def test_difference_of_two_published_runs(spark, scratch, small_games, small_matchups):
+    """A repeated, a changed, an added and a removed prediction."""
+    again = small_matchups.filter("match_id = 101")
+    first = runs.run(small_games, small_matchups.union(again))
+    second = runs.run(small_games, small_matchups.filter("match_id != 102").replace("Fir", "Ash").union(again.withColumn("match_id", F.lit(200).cast("long"))))
+    runs.publish_run(spark, first, scratch, "20270110_120000")
+    runs.publish_run(spark, second, scratch, "20270110_130000")
+    rows = runs.published_diff(spark, scratch, "20270110_120000", "20270110_130000").collect()
+    assert sorted((r.change, r.GameID, r.Team2, r.n_before, r.n_after) for r in rows) == [
+        ("added", "200", "Birch", 0, 1), ("changed", "101", "Birch", 2, 1), ("changed", "104", "Ash", 0, 1), ("changed", "104", "Fir", 1, 0),
+        ("removed", "102", "Cedar", 1, 0)]
+    assert runs.published_diff(spark, scratch, "20270110_120000", "20270110_120000").count() == 0
