@@ -32,7 +32,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Vocabulary files write printable Latin-1 bytes as themselves, and the others as the characters from U+0100 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -51,7 +51,7 @@ class ByteTokenizer:
             vocabulary = json.load(file)["model"]["vocab"]
         special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = [token.encode() for token in special]
-        to_byte = _byte_of_symbol()
+        to_byte = byte_of_symbol()
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
         self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.starts_part = np.zeros(1 << 16, bool)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rivalry.llm.bins import best_fit_decreasing
 from rivalry.llm.common import buckets_for, lookup_side, read_table, saved
-from rivalry.llm.tokens import default_tokenizer, encoded_batches
+from rivalry.llm.tokens import default_tokenizer, tokenizer_at
 
 PIECES_PER_BUCKET = 20_000
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
     def cut(batches):
         for batch in batches:
             columns = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
-            texts = encoded_batches(batch.column("text").to_pylist(), tokenizer_path)
+            texts = tokenizer_at(tokenizer_path).encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 data = ids + end
                 for piece, at in enumerate(range(0, len(data), width)):

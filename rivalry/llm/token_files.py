@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rivalry.llm.common import read_table
 from rivalry.llm.range_coder import decode, encode
-from rivalry.llm.tokens import default_tokenizer, encoded_batches
+from rivalry.llm.tokens import default_tokenizer, tokenizer_at
 from rivalry.session import work_dir
 
 CHUNK_IDS = 6_000_000
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     def code(batches):
         chunk, doc_ids, parts, size = 0, [], [], 0
         for batch in batches:
-            texts = encoded_batches(batch.column("text").to_pylist(), tokenizer_path)
+            texts = tokenizer_at(tokenizer_path).encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,8 +21,8 @@ def plain_ids(text, end):
 
 
 def test_ids_equal_those_of_whole_texts():
-    texts = ["", None, "It's a  test, isn't it?\tYes!\r\n...", "ÀÉ İstanbul ΑΣ ς 数据 é a b", "x<|endoftext|>y <|end", "''s 's!' don't&&& $$$ a1b2 _x_ ½", prose(1, 400)]
-    got = WordTokenizer(default_tokenizer()).encode(texts)
+    texts = ["", None, "It's a  test, isn't it?\tYes!\r\n...", "ÀÉ İstanbul ΑΣ ς 数据 é a b", "x<|endoftext|>y <|end", "''s 's!' don't&&& $$$ a1b2 _x_ ½", prose(1, 400), " \n", "Ends.", "\nBegins (here): \x00 Ǆ ŉ ß ſ", "w" * 70_000]
+    got = WordTokenizer(default_tokenizer()).encode(pa.array(texts))
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain_ids(t, 0).tolist()[:-1] for t in texts]
 
 
