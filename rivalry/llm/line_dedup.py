@@ -3,17 +3,19 @@
 The spread of a line is the number of distinct sites it occurs on, counted by a
 HyperLogLog sketch per line.  Sketches merge map-side, so a line on every page of
 the corpus costs one small sketch per task.  Lines whose estimate lies near the
-limit are counted exactly.  Lines that reach the limit go from every document,
-however much of it they are.
+limit are counted exactly.  Lines that reach the limit stay only in the document with
+the smallest id that has them, so no line vanishes from the corpus, and go from every
+other document, however much of it they are.
 
 Equal texts count as one page, on the site of their smallest id.  So whole copies
 do not make boilerplate of a text, and are left to the duplicate operators.  Texts
-that differ count each: a passage in enough edited versions is boilerplate.
+that differ count each: a passage in enough edited versions stays in one of them.
 
 Defined cases: null and empty texts stay as they are; a text of nothing but
-boilerplate becomes empty; a null site counts as one site; lines are compared
-without surrounding white space; lines under ``min_chars`` characters never count;
-rows that repeat an id are cleaned each; an empty table gives an empty result.
+boilerplate that others had before becomes empty; a null site counts as one site;
+lines are compared without surrounding white space; lines under ``min_chars``
+characters never count; rows that repeat an id are cleaned each, and keep a line each
+if their id is the first with it; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,15 +40,15 @@ WITH l AS (
          generate_subscripts(string_split(text, chr(10)), 1) AS n
   FROM documents WHERE text IS NOT NULL),
 p AS (
-  SELECT arg_min(coalesce(source, ''), doc_id) AS site, unnest(string_split(text, chr(10))) AS line
+  SELECT arg_min(coalesce(source, ''), doc_id) AS site, min(doc_id) AS doc_id, unnest(string_split(text, chr(10))) AS line
   FROM documents WHERE text IS NOT NULL GROUP BY text),
 b AS (
-  SELECT trim(line, ' ') AS body FROM p WHERE length(trim(line, ' ')) >= 20
+  SELECT trim(line, ' ') AS body, min(doc_id) AS first_id FROM p WHERE length(trim(line, ' ')) >= 20
   GROUP BY 1 HAVING count(DISTINCT site) >= 5),
 k AS (
   SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (WHERE body IS NULL), '') AS cleaned,
          count(body) AS removed_lines
-  FROM l LEFT JOIN b ON trim(line, ' ') = body GROUP BY doc_id)
+  FROM l LEFT JOIN b ON trim(line, ' ') = body AND doc_id != first_id GROUP BY doc_id)
 SELECT d.doc_id, k.cleaned AS text, coalesce(k.removed_lines, 0) AS removed_lines
 FROM documents d LEFT JOIN k USING (doc_id)
 """
@@ -61,7 +63,7 @@ def _key(line: Column) -> Column:
 
 
 def _pages(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """``site`` and ``line_keys`` of every text; equal texts all get the site of the smallest id."""
+    """``doc_id``, ``site`` and ``line_keys`` of every text; equal texts all get the site of the smallest id."""
     long_lines = F.filter(_lines(F.col("text")), lambda line: F.length(F.trim(line)) >= min_chars)
     pages = docs.filter("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
@@ -71,21 +73,22 @@ def _pages(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
                         (F.min("site") < F.max("site")).alias("spread"))
                    .filter("spread").select("text_key", "copies", F.col("first.site").alias("first_site")), "copied-texts")
     return (salted_lookup(pages, lookup_side(copied), "text_key", "text_key", hot_keys_from_counts(copied, "text_key", "copies"), spread="doc_id")
-            .select(F.coalesce("first_site", "site").alias("site"), "line_keys"))
+            .select("doc_id", F.coalesce("first_site", "site").alias("site"), "line_keys"))
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``line_key`` of every line that occurs on at least ``min_sites`` sites."""
-    lines = _pages(docs, site, min_chars).select("site", F.explode("line_keys").alias("line_key"))
+    """``line_key`` of every line that occurs on at least ``min_sites`` sites, and the smallest ``first_id`` that has it."""
+    lines = _pages(docs, site, min_chars).select("doc_id", "site", F.explode("line_keys").alias("line_key"))
     spread = saved(
-        lines.groupBy("line_key").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
+        lines.groupBy("line_key").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"),
+                                     F.min("doc_id").alias("first_id"))
         .filter(F.col("n") >= min_sites)
-        .select("line_key", F.hll_sketch_estimate("sketch").alias("sites"))
+        .select("line_key", "first_id", F.hll_sketch_estimate("sketch").alias("sites"))
         .filter(F.col("sites") >= min_sites * (1 - MARGIN) - 1), "line-spread")
     near = F.col("sites") <= min_sites * (1 + MARGIN) + 1
-    exact = (lines.join(lookup_side(spread.filter(near).select("line_key")), "line_key").distinct()
-             .groupBy("line_key").agg(F.count(F.lit(1)).alias("sites")).filter(F.col("sites") >= min_sites))
-    return saved(spread.filter(~near).select("line_key").union(exact.select("line_key")), "boilerplate")
+    exact = (lines.join(lookup_side(spread.filter(near).select("line_key", "first_id")), "line_key").select("line_key", "first_id", "site").distinct()
+             .groupBy("line_key", "first_id").agg(F.count(F.lit(1)).alias("sites")).filter(F.col("sites") >= min_sites))
+    return saved(spread.filter(~near).select("line_key", "first_id").union(exact.select("line_key", "first_id")), "boilerplate")
 
 
 def without_boilerplate(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def without_boilerplate(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
     marked = saved(
         docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(SPLITS)).cast("int").alias("split"),
                     F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _key))).alias("line_key"))
-        .join(lookup_side(copies), ["line_key", "split"])
+        .join(lookup_side(copies), ["line_key", "split"]).filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("doc_id").agg(F.collect_set("line_key").alias("common")).withColumnRenamed("doc_id", "marked_id"), "marked-documents")
     # texts stay where they are while the marks are few; beyond that both sides are shuffled by id
     keys = marked.agg(F.sum(F.size("common"))).first()[0] or 0

@@ -46,7 +46,8 @@ def test_boilerplate_goes_and_copies_stay(make_docs):
     rows += [(50 + i, copy, f"site{i}") for i in range(6)] + [(70, None, None), (71, "", "site1"), (72, common, "site1")]
     docs = make_docs(rows)
     got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
-    assert got == {i: t and "\n".join(x for x in t.split("\n") if common not in x) for i, t, _ in rows}
+    # the first document that has the line keeps it
+    assert got == {i: t and "\n".join(x for x in t.split("\n") if i == 0 or common not in x) for i, t, _ in rows}
     assert line_dedup.remove_boilerplate(docs).columns == docs.columns
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
@@ -57,7 +58,16 @@ def test_short_pages_lose_long_boilerplate(make_docs):
     rows = [(i, f"page {i}\n{common}", f"site{i}") for i in range(6)]
     rows += [(10 + i, f"first\n{copied}", f"site{i}") for i in range(9)] + [(20 + i, f"page {i}\n{copied}", f"site{i}") for i in range(1, 4)]
     got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(make_docs(rows)).collect()}
-    assert got == {i: f"page {i}" if i < 6 else t for i, t, _ in rows}
+    assert got == {i: f"page {i}" if 0 < i < 6 else t for i, t, _ in rows}
+
+
+def test_every_line_of_edited_versions_stays_somewhere(make_docs):
+    """An article in six edited versions on six sites: each line goes from all versions but the first that has it."""
+    article = [prose(i, 12) for i in range(30)]
+    rows = [(i, "\n".join(article[:i * 4] + [f"{prose(100 + i, 12)} (edited)"] + article[i * 4 + 1:]), f"site{i}") for i in range(6)]
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_boilerplate(make_docs(rows)).collect()}
+    assert {line for text in got.values() for line in text} >= set(article)
+    assert got[0] == rows[0][1].split("\n") and all(len(got[i]) <= 2 for i in range(1, 6))
 
 
 def test_cleaned_documents_match_sql(spark, data_root):
