@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import lookup_side, read_table, saved
+from rivalry.llm.common import lookup_side, read_table, saved, tidy
 from rivalry.llm.words import combine, word_hashes
 from rivalry.operators.skew import find_hot, salted_lookup
 
@@ -141,7 +141,7 @@ def _stretches(docs: DataFrame, taken: np.ndarray) -> DataFrame:
                                              names=["doc_id", "start", "words", "seeds"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        find, "doc_id long, start long, words binary, seeds array<long>")
+        tidy(find), "doc_id long, start long, words binary, seeds array<long>")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

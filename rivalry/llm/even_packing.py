@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rivalry.llm.balanced_windows import pack
 from rivalry.llm.byte_tokens import default_tokenizer, tokenizer_at
-from rivalry.llm.common import buckets_for, read_table
+from rivalry.llm.common import buckets_for, read_table, tidy
 
 DOCUMENTS_PER_BUCKET = 4_000
 SEQUENCE = ("sequence_id long, ids binary, "
@@ -61,7 +61,7 @@ def evenly_packed(docs: DataFrame, tokenizer_path: str | None = None, max_tokens
     buckets = buckets_for(docs.count(), DOCUMENTS_PER_BUCKET)
     return (docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).alias("bucket"),
                         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(tokenize, "bucket long, doc_id long, ids binary")
+            .mapInArrow(tidy(tokenize), "bucket long, doc_id long, ids binary")
             .groupBy("bucket").applyInArrow(fill, SEQUENCE))
 
 

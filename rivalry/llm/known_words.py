@@ -10,7 +10,7 @@ import pyarrow as pa
 from rivalry.llm.words import span_hashes
 
 MOST_WORDS = 1_000_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 class KnownWords:

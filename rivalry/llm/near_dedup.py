@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivalry.llm.common import buckets_for, lookup_side, read_table, saved, saved_with_totals
+from rivalry.llm.common import buckets_for, lookup_side, read_table, saved, saved_with_totals, tidy
 from rivalry.llm.graph import components
 from rivalry.llm.words import mix, shingles, word_hashes
 from rivalry.operators.skew import find_hot, hot_keys_from_counts, salted_lookup
@@ -103,7 +103,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["doc_id", "content", "signature", "bands"])
 
-    return docs.mapInArrow(sketch, "doc_id long, content binary, signature binary, bands array<long>")
+    return docs.mapInArrow(tidy(sketch), "doc_id long, content binary, signature binary, bands array<long>")
 
 
 def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -218,7 +218,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, n_pairs: int, similarity: float
 
     involved, found = saved_with_totals(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
     sets = saved(docs.join(lookup_side(involved, rows=found["rows"]), "doc_id").select("doc_id", "text")
-                 .mapInArrow(shingle_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+                 .mapInArrow(tidy(shingle_sets), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
     @F.pandas_udf("double")
     def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.llm.bins import best_fit_decreasing
-from rivalry.llm.common import buckets_for, lookup_side, read_table, saved
+from rivalry.llm.common import buckets_for, lookup_side, read_table, saved, tidy
 from rivalry.llm.tokens import default_tokenizer, tokenizer_at
 
 PIECES_PER_BUCKET = 20_000
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
                                              names=list(columns))
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(cut, PIECE))
+            .mapInArrow(tidy(cut), PIECE))
 
 
 def pack(pieces: DataFrame, max_tokens: int = 2048, pieces_per_bucket: int = PIECES_PER_BUCKET) -> DataFrame:
