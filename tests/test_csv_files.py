@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from league_rows import GAME_COLUMNS, MATCHUP_COLUMNS
 from rivalry.operators import predict as pr
