@@ -11,9 +11,9 @@ into common buckets.
 A bucket first yields the links of its maximum spanning forest by estimated
 similarity, never all its pairs, and each link is checked on the full shingle
 sets.  That joins nearly every group.  What is left are buckets whose documents
-lie in different groups; there, documents outside the bucket's largest group are
-compared with all others, and likely links are checked too, until no likely pair
-of a common bucket remains unchecked between two groups.
+lie in different groups.  Such buckets form families by the documents they share;
+there, documents outside the family's largest group are compared with all others
+on the full sets inside a task, which returns only links that join two groups.
 
 Equal texts (word by word) share one signature and take part once.  With the
 default bands a pair at exactly 0.8 meets in a bucket with probability 0.997.
@@ -41,8 +41,8 @@ BANDS, BAND_ROWS = 32, 8
 SIMILARITY = 0.8
 ESTIMATE_SLACK = 0.1  # four standard errors of an estimate from 256 registers
 BLOCK_ROWS = 2_000
-PARTNERS = 16  # likely partners checked per document, bucket and pass; later passes take 16 times as many
-TASK_ROWS = 40_000
+BLOCK_BYTES = 1 << 20
+TASK_ROWS, TASK_BYTES = 40_000, 16 << 20
 HOT_ROWS = 2_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -161,64 +161,23 @@ def _candidates(members: DataFrame, rows: int, sketches: DataFrame, similarity:
             .groupBy("task").applyInPandas(link, "a long, b long").distinct())
 
 
-def _links_between_groups(members: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, partners: int) -> DataFrame | None:
-    """Likely links (a, b) between documents of one bucket and different groups.
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, rows: int, size: int) -> DataFrame:
+    """doc_id and its sorted distinct shingles (4 bytes each) for the ``rows`` documents of ``wanted``."""
 
-    Every document outside the largest group of its bucket names its ``partners``
-    most similar ones; ``more`` tells that it has others.  None if every bucket lies in one group.
-    """
-    grouped = (members.filter("copy = 0").select("doc_id", "key")
-               .join(lookup_side(roots.select(F.col("node").alias("doc_id"), "root")), "doc_id", "left")
-               .select("doc_id", "key", F.coalesce("root", "doc_id").alias("root")))
-    mixed, found = saved_with_totals(grouped.groupBy("key", "root").agg(F.count(F.lit(1)).alias("rows"))
-                                     .groupBy("key").agg(F.sum("rows").alias("n"), F.max(F.struct("rows", "root")).alias("largest"))
-                                     .filter("n > largest.rows"), "mixed-buckets", largest=F.max("n"))
-    if not found["rows"]:
-        return None
-    rows = salted_lookup(grouped, mixed, "key", "key", _hot_buckets(mixed, found), spread="doc_id", how="inner")
-    # the askers of a bucket and all its rows are cut into blocks, and each pair of blocks is a cell of its own
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    asking = F.ceil((F.col("n") - F.col("largest.rows")) / BLOCK_ROWS).cast("int")
-    own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
-    cell = lambda asker, block, asks: F.struct(asker.alias("asker"), block.alias("block"), F.lit(asks).alias("asks"))
-    asked = F.transform(F.sequence(F.lit(0), asking - 1), lambda i: cell(i, own(blocks), False))
-    asks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: cell(own(asking), i, True))
-    cells, found = saved_with_totals(rows.select("doc_id", "key", "root", F.inline(
-        F.when(F.col("root") == F.col("largest.root"), asked).otherwise(F.concat(asked, asks)))), "mixed-members")
-    tasks = buckets_for(found["rows"], TASK_ROWS)
+    def shingle_sets(batches):
+        for batch in batches:
+            sets = [np.unique(shingles(word_hashes(t.as_py()), size).astype(np.uint32)).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    def link(part: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, rows in part.groupby(["key", "asker", "block"], sort=False):
-            asks = rows["asks"].to_numpy()
-            ids, group = rows["doc_id"].to_numpy(), rows["root"].to_numpy()
-            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-            others, other_ids, other_groups = signatures[~asks], ids[~asks], group[~asks]
-            least = (similarity - ESTIMATE_SLACK) * signatures.shape[1]
-            for i in np.flatnonzero(asks):
-                agree = (others == signatures[i]).sum(axis=1, dtype=np.int32)
-                likely = np.flatnonzero((agree >= least) & (other_groups != group[i]))
-                best = likely[np.argsort(-agree[likely], kind="stable")[:partners]]
-                found += [(min(ids[i], other), max(ids[i], other), len(likely) > partners) for other in other_ids[best]]
-        return pd.DataFrame(found, columns=["a", "b", "more"]).astype({"a": "int64", "b": "int64", "more": "bool"})
-
-    return (cells.join(sketches.select("doc_id", "signature"), "doc_id")
-            .withColumn("task", F.pmod(F.xxhash64("key", "asker", "block"), F.lit(tasks)))
-            .groupBy("task").applyInPandas(link, "a long, b long, more boolean")
-            .groupBy("a", "b").agg(F.bool_or("more").alias("more")))
+    return saved(docs.join(lookup_side(wanted, rows=rows), "doc_id").select("doc_id", "text")
+                 .mapInArrow(tidy(shingle_sets), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, n_pairs: int, similarity: float, size: int) -> DataFrame:
     """Those of ``n_pairs`` pairs whose shingle sets really are that similar."""
 
-    def shingle_sets(batches):
-        for batch in batches:
-            sets = [np.unique(shingles(word_hashes(t.as_py()), size).astype(np.uint32)).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
-
     involved, found = saved_with_totals(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "linked-ids")
-    sets = saved(docs.join(lookup_side(involved, rows=found["rows"]), "doc_id").select("doc_id", "text")
-                 .mapInArrow(tidy(shingle_sets), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = _shingle_sets(docs, involved, found["rows"], size)
 
     @F.pandas_udf("double")
     def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -235,24 +194,109 @@ def _verified(docs: DataFrame, pairs: DataFrame, n_pairs: int, similarity: float
     return pairs.filter(jaccard("set_a", "set_b") >= similarity).select("a", "b")
 
 
+def _families(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int] | None:
+    """doc_id, root and family of the documents in buckets that hold several groups, and their number.
+
+    Buckets that share a document belong to one family, so any two documents of a
+    common bucket do.  None if every bucket lies in one group.
+    """
+    grouped = (members.filter("copy = 0").select("doc_id", "key")
+               .join(lookup_side(roots.select(F.col("node").alias("doc_id"), "root")), "doc_id", "left")
+               .select("doc_id", "key", F.coalesce("root", "doc_id").alias("root")))
+    mixed, found = saved_with_totals(grouped.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("leader"),
+                                                                F.min("root").alias("low"), F.max("root").alias("high"))
+                                     .filter("low < high").drop("low", "high"), "mixed-buckets", largest=F.max("n"))
+    if not found["rows"]:
+        return None
+    ties = saved(salted_lookup(grouped, mixed, "key", "key", _hot_buckets(mixed, found), spread="doc_id", how="inner")
+                 .select("doc_id", "root", "leader").distinct(), "mixed-members")
+    family = components(ties.select("doc_id", "leader")).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
+    families, found = saved_with_totals(ties.select("doc_id", "root").distinct().join(lookup_side(family), "doc_id", "left")
+                                        .select("doc_id", "root", F.coalesce("family", "doc_id").alias("family")), "families")
+    return families, found["rows"]
+
+
+def joining_links(ids: np.ndarray, groups: np.ndarray, asks: np.ndarray, sets: list[np.ndarray],
+                  similarity: float, joined: dict[int, int]) -> list[tuple[int, int]]:
+    """Links between rows that ask and rows that don't, each of which joins two groups: fewer than there are groups.
+
+    All sets are compared in full.  ``joined`` holds the groups joined so far and is added to.
+    """
+    def top(group: int) -> int:
+        while joined.get(group, group) != group:
+            joined[group] = joined.get(joined[group], joined[group])
+            group = joined[group]
+        return group
+
+    others, links = np.flatnonzero(~asks), []
+    sizes = np.array([len(sets[i]) for i in others])
+    known, codes = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+    starts, other_groups = np.r_[0, np.cumsum(sizes)[:-1]], set(groups[others].tolist())
+    for i in np.flatnonzero(asks):
+        own = top(int(groups[i]))
+        if all(top(group) == own for group in other_groups):
+            continue
+        marked = np.zeros(len(known), np.uint8)
+        marked[np.searchsorted(known, sets[i][np.isin(sets[i], known, assume_unique=True)])] = 1
+        both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        for k in others[both / (len(sets[i]) + sizes - both) >= similarity]:
+            low, high = sorted((top(int(groups[i])), top(int(groups[k]))))
+            if low != high:
+                joined[high] = low
+                links.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
+    return links
+
+
+def _links_between_groups(docs: DataFrame, families: DataFrame, rows: int, similarity: float, size: int) -> DataFrame:
+    """Checked links (a, b) that join the groups of each family.
+
+    Every document outside the largest group of its family is compared with all others of the family.
+    """
+    sets = (_shingle_sets(docs, families.select("doc_id"), rows, size).join(families, "doc_id")
+            .withColumn("bytes", F.length("shingles").cast("long")))
+    sets = saved(sets, "family-sets")
+    totals, found = saved_with_totals(
+        sets.groupBy("family", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+        .groupBy("family").agg(F.sum("n").alias("n"), F.sum("bytes").alias("all_bytes"), F.max(F.struct("bytes", "root")).alias("largest")),
+        "family-totals", largest=F.max("n"))
+    hot = hot_keys_from_counts(totals, "family", "n", min_rows=HOT_ROWS) if found["largest"] > HOT_ROWS else None
+    # the askers of a family and all its rows are cut into blocks, and each pair of blocks is a cell of its own
+    blocks = F.ceil(F.col("all_bytes") / BLOCK_BYTES).cast("int")
+    asking = F.ceil((F.col("all_bytes") - F.col("largest.bytes")) / BLOCK_BYTES).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), count).cast("int")
+    cell = lambda asker, block, asks: F.struct(asker.alias("asker"), block.alias("block"), F.lit(asks).alias("asks"))
+    asked = F.transform(F.sequence(F.lit(0), asking - 1), lambda i: cell(i, own(blocks), False))
+    asks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: cell(own(asking), i, True))
+    placed = F.when(F.col("root") == F.col("largest.root"), asked).otherwise(F.concat(asked, asks))
+    cells, found = saved_with_totals(
+        salted_lookup(sets.drop("shingles"), totals, "family", "family", hot, spread="doc_id", how="inner")
+        .select("doc_id", "family", "root", "bytes", F.inline(placed)), "family-cells", bytes=F.sum("bytes"))
+    tasks = buckets_for(found["bytes"], TASK_BYTES)
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        links, joined = [], {}
+        for _, rows in part.groupby(["family", "asker", "block"], sort=False):
+            asks = rows["asks"].to_numpy()
+            if asks.any() and not asks.all():
+                links += joining_links(rows["doc_id"].to_numpy(), rows["root"].to_numpy(), asks,
+                                       [np.frombuffer(s, np.uint32) for s in rows["shingles"]], similarity, joined)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (cells.drop("bytes").join(sets.select("doc_id", "shingles"), "doc_id")
+            .withColumn("task", F.pmod(F.xxhash64("family", "asker", "block"), F.lit(tasks)))
+            .groupBy("task").applyInPandas(link, "a long, b long"))
+
+
 def _linked_groups(docs: DataFrame, sketches: DataFrame, similarity: float, size: int) -> DataFrame:
     """``node`` and ``root`` for every document that a checked link ties to a smaller id."""
     members, rows = _bucket_members(sketches)
-    checked, found = saved_with_totals(_candidates(members, rows, sketches, similarity), "candidates")
-    roots, partners, more = components(_verified(docs, checked, found["rows"], similarity, size)), PARTNERS, True
-    while more:
-        likely = _links_between_groups(members, sketches, roots, similarity, partners)
-        if likely is None:
-            break
-        likely, found = saved_with_totals(likely, "links-between-groups", more=F.max("more"))
-        more, partners = found["more"], partners * 16
-        new, found = saved_with_totals(likely.select("a", "b").join(checked, ["a", "b"], "left_anti"), "new-candidates")
-        if found["rows"]:
-            links, linked = saved_with_totals(_verified(docs, new, found["rows"], similarity, size), "new-links")
-            checked = checked.union(new)
-            if linked["rows"]:
-                roots = components(roots.select("node", "root").union(links))
-    return roots
+    likely, found = saved_with_totals(_candidates(members, rows, sketches, similarity), "candidates")
+    roots = components(_verified(docs, likely, found["rows"], similarity, size))
+    families = _families(members, roots)
+    if families is None:
+        return roots
+    links, found = saved_with_totals(_links_between_groups(docs, *families, similarity, size), "links-between-groups")
+    return components(roots.select("node", "root").union(links)) if found["rows"] else roots
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = 5) -> DataFrame:

@@ -82,7 +82,7 @@ def test_passages_repeated_on_one_side_do_not_hide_near_copies(make_docs):
 
 
 def test_near_groups_do_not_depend_on_block_size(make_docs, monkeypatch):
-    """Buckets cut into many small blocks, few partners a pass, and pairs around the limit still give whole groups."""
+    """Buckets cut into many small blocks and pairs around the limit still give whole groups."""
     rows = []
     for family in range(4):
         base = prose(700 + family, 150)
@@ -90,7 +90,7 @@ def test_near_groups_do_not_depend_on_block_size(make_docs, monkeypatch):
     expected = groups_by_brute_force(rows)
     assert len(set(expected.values())) > 4
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 8)
-    monkeypatch.setattr(near_dedup, "PARTNERS", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4_000)
     assert {r.doc_id: r.group_id for r in near_dedup.near_groups(make_docs(rows)).collect()} == expected
 
 
