@@ -6,11 +6,12 @@ around it.  Documents are tested against a Bloom filter of all benchmark seeds,
 whose size is fixed; only stretches with hits leave their task and meet the
 benchmark in a join.  Every pair found is verified on the words themselves: on
 the diagonals of its hits, the best stretch may differ in about a fifth of its
-words and must have at least ``MIN_MATCHED`` equal ones.
+words and must have at least ``MIN_MATCHED`` equal ones.  A shorter item must occur
+whole, word by word.
 
 Defined cases: null, empty and short texts match nothing; benchmark items with
-fewer than ``MIN_MATCHED`` words cannot be told from chance and match nothing;
-repeated items with one id are one item; repeated documents are reported once;
+fewer than ``MIN_WORDS`` words cannot be told from chance and match nothing;
+items that share an id are all looked for and reported by that id; repeated documents are reported once;
 empty tables give an empty result; other columns are ignored.
 """
 
@@ -34,6 +35,7 @@ MASKS = (
     (0, 1, 4, 6, 9, 10),
 )
 MIN_MATCHED = 12
+MIN_WORDS = len(MASKS[0])
 MISMATCH_COST = 4  # a stretch gains while at most one word in five differs
 REACH = 64
 FILTER_BITS = 25
@@ -79,17 +81,18 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
         return texts.map(lambda t: word_hashes(t).tobytes())
 
     return saved(benchmark.select("item_id", words(F.col("text").cast("string")).alias("item_words"))
-                 .filter(F.length("item_words") >= 8 * MIN_MATCHED).dropDuplicates(["item_id"]), "benchmark-words")
+                 .filter(F.length("item_words") >= 8 * MIN_WORDS)
+                 .withColumn("item", F.xxhash64("item_id", "item_words")).dropDuplicates(["item"]), "benchmark-words")
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """(seed, item_id) and the places of the seed in the Bloom filter."""
+    """(item, seed) and the places of the seed in the Bloom filter."""
     @F.pandas_udf("array<long>")
     def all_seeds(words: pd.Series) -> pd.Series:
         return words.map(lambda w: np.unique(np.concatenate(
             [seeds(np.frombuffer(w, np.uint64), m) for m in range(len(MASKS))])).view(np.int64))
 
-    return saved(items.select("item_id", F.explode(all_seeds("item_words")).alias("seed")), "benchmark-seeds")
+    return saved(items.select("item", F.explode(all_seeds("item_words")).alias("seed")), "benchmark-seeds")
 
 
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -150,17 +153,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = _item_seeds(items)
     parts = saved(_stretches(docs, _bloom_filter(item_seeds)).withColumn("part", F.xxhash64("doc_id", "start", "words")), "stretches")
     hits = parts.select("part", F.explode("seeds").alias("seed"))
-    pairs = saved(hits.join(lookup_side(item_seeds), "seed").select("part", "item_id").distinct(), "stretch-items")
+    pairs = saved(hits.join(lookup_side(item_seeds), "seed").select("part", "item").distinct(), "stretch-items")
 
     @F.pandas_udf("start_word long, n_words long, matched_words long")
     def overlap(words: pd.Series, item_words: pd.Series) -> pd.DataFrame:
         found = [best_overlap(np.frombuffer(w, np.uint64), np.frombuffer(i, np.uint64)) for w, i in zip(words, item_words)]
         return pd.DataFrame(found, columns=["start_word", "n_words", "matched_words"], dtype="int64")
 
-    both = salted_lookup(pairs, items, "item_id", "item_id", find_hot(pairs, "item_id", min_rows=HOT_ROWS), spread="part", how="inner")
+    both = salted_lookup(pairs, items, "item", "item", find_hot(pairs, "item", min_rows=HOT_ROWS), spread="part", how="inner")
     found = (both.join(parts.select("part", "doc_id", "start", "words").dropDuplicates(["part"]), "part")
              .withColumn("found", overlap("words", "item_words"))
-             .filter(F.col("found.matched_words") >= MIN_MATCHED)
+             .filter(F.col("found.matched_words") >= F.least(F.lit(MIN_MATCHED), F.length("item_words") / 8))
              .select("doc_id", "item_id", F.struct(F.col("found.matched_words").alias("matched_words"),
                                                    (-F.col("start") - F.col("found.start_word")).alias("minus_start"),
                                                    F.col("found.n_words").alias("n_words")).alias("found")))

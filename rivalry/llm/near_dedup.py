@@ -29,7 +29,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivalry.llm.common import buckets_for, lookup_side, read_table, saved, saved_with_totals, tidy
@@ -323,21 +323,33 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words:
     )
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``row`` and ``id`` of all documents; other texts under a repeated id get an id of their own, and equal rows of an id become one."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    repeated, found = saved_with_totals(
+        rows.filter("id is not null").withColumn("print", F.xxhash64("row.text")).groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("print").alias("first_print")).filter("n > 1"), "repeated-ids", largest=F.max("n"))
+    if not found["rows"]:
+        return rows
+    hot = hot_keys_from_counts(repeated, "id", "n", min_rows=HOT_ROWS) if found["largest"] > HOT_ROWS else None
+    marked = salted_lookup(rows.withColumn("print", F.xxhash64("row.text")), repeated, "id", "id", hot, spread="print")
+    # ids of their own lie above 2 ** 62, so that a group keeps a document with a plain id if it has one
+    own = F.xxhash64("id", "print").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    marked = marked.withColumn("id", F.when(F.col("print") != F.col("first_print"), own).otherwise(F.col("id")))
+    single, several = marked.filter("n is null").select("row", "id"), marked.filter("n is not null")
+    return saved(single.union(several.groupBy("id").agg(F.first("row").alias("row")).select("row", "id")), "told-apart")
+
+
 def keep_one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near duplicates of an earlier id, with all their columns.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Of rows that repeat an id and its text one stays; rows that share only an id
+    are compared like any others; rows without an id all stay.
     """
-    gone = saved(near_groups(docs, similarity).filter("not kept").select(F.col("doc_id").alias("gone_id")), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    kept = rows.join(lookup_side(gone), F.col("id") == F.col("gone_id"), "left_anti")
-    repeated = saved(rows.filter("id is not null").groupBy("id").count().filter("count > 1").select(F.col("id").alias("repeated_id")),
-                     "repeated-ids")
-    if repeated.isEmpty():
-        return kept.select("row.*")
-    is_repeated, nth = F.col("id") == F.col("repeated_id"), F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    first = kept.join(lookup_side(repeated), is_repeated, "left_semi").withColumn("nth", nth).filter("nth = 1")
-    return kept.join(lookup_side(repeated), is_repeated, "left_anti").select("row.*").union(first.select("row.*"))
+    rows = _told_apart(docs)
+    groups = near_groups(rows.select(F.col("id").alias("doc_id"), "row.text"), similarity)
+    gone = saved(groups.filter("not kept").select(F.col("doc_id").alias("gone_id")), "near-copies")
+    return rows.join(lookup_side(gone), F.col("id") == F.col("gone_id"), "left_anti").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,17 @@ def test_near_groups_of_odd_rows(odd_docs, make_docs):
     assert near_dedup.near_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_and_unspaced_copies(make_docs):
+    """Rows that share only their id all stay; Chinese copies that differ in a character are one group (made-up texts)."""
+    rng = random.Random(5)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300))
+    docs = make_docs([(1, prose(1, 50), "s"), (1, prose(2, 50), "s"), (1, prose(2, 50), "s"), (2, prose(2, 50) + " end", "s"), (1, None, "s"),
+                      (3, chinese, "s"), (4, chinese[:100] + "一" + chinese[101:], "s")])
+    kept = near_dedup.keep_one_of_each_group(docs).collect()
+    assert len(kept) == 4
+    assert {r.text and r.text.split(" end")[0] for r in kept} == {prose(1, 50), prose(2, 50), None, chinese}
+
+
 def test_prob_min_hash_estimates_weighted_similarity():
     rng = np.random.default_rng(3)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)

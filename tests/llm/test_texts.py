@@ -11,6 +11,7 @@ import numpy as np
 from conftest_llm import prose
 from rivalry.llm import decontamination, licence_scan, line_dedup, quality, sharding, warc
 from rivalry.llm.licence_texts import LICENCE_NOTICES
+from rivalry.llm.words import word_hashes
 from rivalry.session import work_dir
 
 
@@ -172,3 +173,19 @@ def test_shards_of_odd_rows(odd_docs):
     assert Counter(r.doc_id for r in got) == Counter(r.doc_id for r in odd_docs.collect())
     assert all((r.size, r.text_crc32) == (len(texts[r.doc_id]) + 8, zlib.crc32(texts[r.doc_id])) for r in got)
     assert sharding.shard_documents(odd_docs.limit(0)).count() == 0
+
+
+def test_words_of_scripts_without_spaces():
+    """Each character of such scripts is a word; punctuation of any script separates words."""
+    assert [len(word_hashes(t)) for t in ("数据科学abc，再见", "don’t «naïve» x", "ไทย", "한국어 문장", "𠀀𠀁")] == [7, 4, 3, 2, 2]
+    assert (word_hashes("数据，再见") == word_hashes("数 据 再 见")).all()
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark, make_docs):
+    """Made-up questions: one of 8 words, one in Chinese, and two under one id."""
+    short, chinese, first, second = "which river flows through the invented city of", "请问这座虚构城市的主要河流叫什么名字", prose(71, 20), prose(72, 20)
+    items = spark.createDataFrame([(1, short), (2, chinese), (3, first), (3, second), (4, "too short")], "item_id long, text string")
+    docs = make_docs([(1, f"{prose(1, 40)} {short} {prose(2, 40)}", "s"), (2, f"前言{chinese}？后记", "s"), (3, first, "s"), (4, second, "s"),
+                      (5, short.replace("river", "road"), "s"), (6, "this is too short", "s"), (7, f"{prose(3, 70_000)} {short}", "s")])
+    found = decontamination.benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 3), (7, 1)]
