@@ -32,21 +32,19 @@ def rated_games(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_
     Other columns of the games are dropped unless listed in ``keep``.
 
     With ``key='team'`` sides are matched by exact name instead of id.  When the
-    ratings carry ``games_played`` (and no groups), teams with a large share of the
-    games are salted in both lookups.
+    ratings carry ``games_played``, teams with a large share of the games are salted
+    in both lookups, within groups too.
     """
     home_key, away_key = ("home_id", "away_id") if key == "team_id" else ("home_team", "away_team")
-    hot = None
-    if not by and "games_played" in ratings.columns:
-        hot = skew.hot_keys_from_counts(ratings.select(key, "games_played"), key, "games_played", min_rows=hot_rows)
-    r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
+    hot, team = None, skew.grouped_key(by, key).alias("_k")
+    if "games_played" in ratings.columns:
+        hot = skew.hot_keys_from_counts(ratings.select(team, "games_played"), "_k", "games_played", min_rows=hot_rows)
+    r = ratings.select(team, F.col(rating_col).alias("_r"))
     facts = games.select(*by, *dict.fromkeys(["game_id", "home_id", "away_id", home_key, away_key, "home_pts", "away_pts", *keep]))
-    if by:
-        home = r.select(*by, F.col("_k").alias(home_key), F.col("_r").alias("home_rating"))
-        away = r.select(*by, F.col("_k").alias(away_key), F.col("_r").alias("away_rating"))
-        return facts.join(home, [*by, home_key], "left").join(away, [*by, away_key], "left")
-    rated = skew.salted_lookup(facts, r.withColumnRenamed("_r", "home_rating"), home_key, "_k", hot, "game_id")
-    return skew.salted_lookup(rated, r.withColumnRenamed("_r", "away_rating"), away_key, "_k", hot, "game_id")
+    for side, side_key in (("home", home_key), ("away", away_key)):
+        facts = skew.salted_lookup(facts.withColumn("_side", skew.grouped_key(by, side_key)), r.withColumnRenamed("_r", f"{side}_rating"),
+                                   "_side", "_k", hot, "game_id").drop("_side")
+    return facts
 
 
 def training_set(games: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",

@@ -45,10 +45,8 @@ def _hot_sides(matchups: DataFrame, one: Column, two: Column, hot_rows: int) ->
 
 def _lookup(df: DataFrame, names: DataFrame, side: str, by: tuple[str, ...], hot: DataFrame | None) -> DataFrame:
     probe = f"_{side}_probe"
-    found = names.select(*by, F.col("_name").alias(probe), F.col("_rating").alias(f"{side}_rating"))
-    probed = df.withColumn(probe, strip_ws(F.col(side)))
-    if by:
-        return probed.join(found, [*by, probe], "left").drop(probe)
+    found = names.select(skew.grouped_key(by, "_name").alias(probe), F.col("_rating").alias(f"{side}_rating"))
+    probed = df.withColumn(probe, strip_ws(F.col(side))).withColumn(probe, skew.grouped_key(by, probe))
     return skew.salted_lookup(probed, found, probe, probe, hot, "match_id").drop(probe)
 
 
@@ -56,10 +54,11 @@ def named_sides(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rati
                 key: str = "team_id", by: tuple[str, ...] = (), hot_rows: int = 100_000) -> DataFrame:
     """Matchups with ``team1_rating`` and ``team2_rating`` found by trimmed exact name, null if unknown.
 
-    ``rating_col`` may have any type.  Without groups, names that a large share of matchups look up are salted.
+    ``rating_col`` may have any type.  Names that a large share of matchups look up are salted.
     """
     names = ratings_by_team_name(ratings, rating_col, key, by)
-    hot = None if by else _hot_sides(matchups, strip_ws(F.col("team1")), strip_ws(F.col("team2")), hot_rows)
+    trimmed = matchups.withColumns({side: strip_ws(F.col(side)) for side in ("team1", "team2")})
+    hot = _hot_sides(trimmed, skew.grouped_key(by, "team1"), skew.grouped_key(by, "team2"), hot_rows)
     return _lookup(_lookup(matchups, names, "team1", by, hot), names, "team2", by, hot)
 
 
@@ -75,17 +74,15 @@ def id_sides(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_
     """Matchups with ``team1_rating`` and ``team2_rating`` found by id, null if unknown.
 
     With ``key='team'`` sides are looked up by their exact, untrimmed names (games
-    files without ids).  ``rating_col`` may have any type.  Without groups, hot sides are salted.
+    files without ids).  ``rating_col`` may have any type.  Hot sides are salted.
     """
     one_key, two_key = ("team1_id", "team2_id") if key == "team_id" else ("team1", "team2")
-    r = ratings.select(*by, F.col(key).alias("_k"), F.col(rating_col).alias("_r"))
-    one = r.select(*by, F.col("_k").alias(one_key), F.col("_r").alias("team1_rating"))
-    two = r.select(*by, F.col("_k").alias(two_key), F.col("_r").alias("team2_rating"))
-    if by:
-        return matchups.join(one, [*by, one_key], "left").join(two, [*by, two_key], "left")
-    hot = _hot_sides(matchups, F.col(one_key), F.col(two_key), hot_rows)
-    joined = skew.salted_lookup(matchups, one, one_key, one_key, hot, "match_id")
-    return skew.salted_lookup(joined, two, two_key, two_key, hot, "match_id")
+    r = ratings.select(skew.grouped_key(by, key).alias("_k"), F.col(rating_col).alias("_r"))
+    hot = _hot_sides(matchups, skew.grouped_key(by, one_key), skew.grouped_key(by, two_key), hot_rows)
+    for side, side_key in (("team1", one_key), ("team2", two_key)):
+        matchups = skew.salted_lookup(matchups.withColumn("_side", skew.grouped_key(by, side_key)), r.withColumnRenamed("_r", f"{side}_rating"),
+                                      "_side", "_k", hot, "match_id").drop("_side")
+    return matchups
 
 
 def id_features(matchups: DataFrame, ratings: DataFrame, rating_col: str = "rating_shrunk",

@@ -14,7 +14,7 @@ more than ``total / splits`` rows), which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -103,6 +103,15 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return salted_facts.join(salted_dim, [fact_key, SALT], how).drop(SALT)
 
 
+def grouped_key(by: tuple[str, ...], key: str) -> Column:
+    """``key`` and its ``by`` groups as one column to join and salt on, null if any part is; just ``key`` without groups."""
+    if not by:
+        return F.col(key)
+    parts = [F.col(c) for c in (*by, key)]
+    return F.when(~F.exists(F.array(*[p.isNull() for p in parts]), lambda missing: missing),
+                  F.struct(*[p.alias(f"part{i}") for i, p in enumerate(parts)]))
+
+
 def find_hot(facts: DataFrame, key: str, splits: int | None = None, min_rows: int = 100_000) -> DataFrame | None:
     """``hot_keys`` of one column, collected (at most ``splits`` rows) and broadcast; None when nothing is hot."""
     hot = hot_keys(facts.select(key), [key], splits, min_rows)

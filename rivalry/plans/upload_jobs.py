@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivalry.operators import model as md
 from rivalry.operators import predict as pr
 from rivalry.operators import ranking as rk
 from rivalry.operators import ratings as rt
@@ -106,22 +107,59 @@ def file_rankings(upload_lines: DataFrame) -> DataFrame:
     return rk.build_rankings(ratings, "rating_shrunk", by=("file_id",))
 
 
-def batch_predictions(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per runnable folder: (rankings, predictions), each with ``batch_id`` first."""
-    lines = up.clean_lines(upload_lines)
-    layouts = materialize(up.file_layouts(lines))
+def batch_inputs(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per runnable folder: (games, matchups, ratings) from the files that its run uses."""
     choice = up.batch_choice(layouts).filter(F.col("status") == "ok")
     train = choice.select("batch_id", F.col("train_file_id").alias("file_id"))
     derby = choice.select("batch_id", F.col("derby_file_id").alias("file_id"))
     # only the files that a run uses are parsed
     games = as_games(up.game_rows(lines, layouts.join(train, ["batch_id", "file_id"], "left_semi")), "batch_id")
     matchups = up.matchup_rows(lines, layouts.join(derby, ["batch_id", "file_id"], "left_semi"))
-    ratings = materialize(grouped_shrunk_ratings(games, "batch_id"))
+    return games, matchups, materialize(grouped_shrunk_ratings(games, "batch_id"))
+
+
+def batch_predictions(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per runnable folder: (rankings, predictions), each with ``batch_id`` first."""
+    _, matchups, ratings = batch_inputs(lines, layouts)
     rankings = rk.build_rankings(ratings, "rating_shrunk", by=("batch_id",))
     predictions = pr.predict_baseline(matchups, ratings, "rating_shrunk", by=("batch_id",))
     return rankings, predictions
 
 
+def batch_linear_predictions(games: DataFrame, matchups: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per runnable folder: (fits, predictions) of the ridge margin model on shrunk ratings.
+
+    A folder's games are looked up by the key that rates its teams.  Its matchups are looked up by id if both files
+    have ids, else by exact name, where the highest team id wins.  Without scored games nothing is predicted.
+    """
+    by = ("batch_id",)
+    training = md.training_set(games.filter("id_mode"), ratings, by=by).unionByName(
+        md.training_set(games.filter("not id_mode"), ratings, by=by, key="team"))
+    fits = materialize(md.ridge_fit(training, by=by))
+    rated_by_id = ratings.groupBy("batch_id").agg(F.max(F.col("team_id").isNotNull()).alias("rated_by_id"))
+    sides = matchups.join(rated_by_id, "batch_id", "left").withColumn("ids", F.col("id_mode") & F.coalesce("rated_by_id", F.lit(False)))
+    names = pr.ratings_by_team_name(ratings, "rating_shrunk", by=by).select(
+        *by, F.col("_name").alias("team"), F.col("_rating").alias("rating_shrunk"))
+    features = pr.id_features(sides.filter("ids"), ratings, by=by).unionByName(
+        pr.id_features(sides.filter("not ids"), names, by=by, key="team"))
+    margin = F.col("intercept") + F.col("coef") * F.col("rating_diff")
+    return fits, features.join(fits, "batch_id", "left").select("batch_id", *pr.margin_outcome(margin))
+
+
+def upload_batch_linear_run(spark: SparkSession, root: str) -> DataFrame:
+    """The ridge-model run for every runnable folder; rankings, predictions, fits and rejected files are written."""
+    out, lines = work_dir(spark, "upload_batch_linear_run"), _lines(spark, root)
+    layouts = _layouts(lines)
+    games, matchups, ratings = batch_inputs(lines, layouts)
+    fits, predictions = batch_linear_predictions(materialize(games), matchups, ratings)
+    up.rejected_files(layouts).write.parquet(f"{out}/rejected_files")
+    fits.write.parquet(f"{out}/fits")
+    rk.build_rankings(ratings, "rating_shrunk", by=("batch_id",)).hint("rebalance", "batch_id") \
+        .write.partitionBy("batch_id").parquet(f"{out}/rankings")
+    predictions.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/predictions")
+    return spark.read.schema(BATCH_PREDICTIONS_SCHEMA).parquet(f"{out}/predictions").select("batch_id", *pr.PREDICTION_COLUMNS)
+
+
 def upload_file_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Teams of every accepted training file ranked by shrunk rating; one rankings table per file."""
     path = f"{work_dir(spark, 'upload_file_rankings')}/rankings"
@@ -135,9 +173,10 @@ def upload_file_rankings(spark: SparkSession, root: str) -> DataFrame:
 def upload_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """The default run for every runnable folder; rankings, predictions and rejected files are written."""
     out = work_dir(spark, "upload_batch_run")
-    lines = League(spark, root).upload_lines()
-    rankings, predictions = batch_predictions(lines)
-    up.rejected_files(up.file_layouts(up.clean_lines(lines))).write.parquet(f"{out}/rejected_files")
+    lines = _lines(spark, root)
+    layouts = _layouts(lines)
+    rankings, predictions = batch_predictions(lines, layouts)
+    up.rejected_files(layouts).write.parquet(f"{out}/rejected_files")
     rankings.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/rankings")
     predictions.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{out}/predictions")
     return spark.read.schema(BATCH_PREDICTIONS_SCHEMA).parquet(f"{out}/predictions").select(
@@ -147,7 +186,8 @@ def upload_batch_run(spark: SparkSession, root: str) -> DataFrame:
 def upload_batch_rankings(spark: SparkSession, root: str) -> DataFrame:
     """The rankings table that each runnable folder publishes."""
     path = f"{work_dir(spark, 'upload_batch_rankings')}/rankings"
-    rankings, _ = batch_predictions(League(spark, root).upload_lines())
+    lines = _lines(spark, root)
+    rankings, _ = batch_predictions(lines, _layouts(lines))
     rankings.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
     schema = "Rank long, team_id long, Team string, Rating double, batch_id long"
     return spark.read.schema(schema).parquet(path).select("batch_id", "Rank", "team_id", "Team", "Rating")
