@@ -4,10 +4,13 @@ Lines of one file may arrive in different micro-batches and in any order, the
 header included, so a data line can only be parsed once its file's header has
 been seen.  Each micro-batch:
 
-1. records its header lines (one per file, a small table) and its data lines
-   that still lack a header (the *pending* table);
-2. emits the rows of its data lines whose header is known, plus the pending
-   lines of earlier batches whose header arrived in this batch.
+1. parses its new header lines and keeps their layouts (one row per file);
+2. emits the rows of all lines whose header is known by now: its own, and those
+   left over from the batch before;
+3. leaves the other lines to the next batch (the *pending* table).
+
+So a batch reads only lines that still wait, never those that earlier batches
+have emitted.
 
 A line is therefore emitted exactly once: in the batch where the later of the
 line and its header arrives.  All tables are written per batch id with dynamic
@@ -57,21 +60,19 @@ def start_upload_ingest(lines: DataFrame, out_dir: str, trigger: dict | None = N
         spark = batch.sparkSession
         new = up.clean_lines(batch).persist()
         try:
-            sinks.write_batch(new.filter(F.col("line_no") == 1), f"{out_dir}/headers", batch_id)
-            headers = sinks.read_or_empty(spark, f"{out_dir}/headers", sinks.with_batch(LINE_SCHEMA)) \
-                .filter(mb <= batch_id)
-            layouts = up.file_layouts(headers.drop(sinks.MICRO_BATCH)).join(
-                headers.select("file_id", mb.alias("header_batch")), "file_id")
-            known = layouts.select("file_id")
-            data = new.filter(F.col("line_no") > 1)
-            sinks.write_batch(data.join(known, "file_id", "left_anti"), f"{out_dir}/pending", batch_id)
-            fresh = layouts.filter(F.col("header_batch") == batch_id)
-            released = (sinks.read_or_empty(spark, f"{out_dir}/pending", sinks.with_batch(LINE_SCHEMA))
-                        .filter(mb < batch_id).drop(sinks.MICRO_BATCH)
-                        .join(fresh.select("file_id"), "file_id", "left_semi"))
-            todo = data.join(known, "file_id", "left_semi").unionByName(released)
-            sinks.write_batch(up.game_rows(todo, layouts.drop("header_batch")), f"{out_dir}/games", batch_id)
-            sinks.write_batch(up.rejected_files(fresh.drop("header_batch")), f"{out_dir}/rejected", batch_id)
+            parsed = up.file_layouts(new.filter(F.col("line_no") == 1)).drop("n_lines")
+            stored = sinks.with_batch(parsed.schema)
+            earlier = sinks.read_or_empty(spark, f"{out_dir}/layouts", stored).filter(mb < batch_id)
+            sinks.write_batch(parsed.join(earlier.select("file_id"), "file_id", "left_anti"), f"{out_dir}/layouts", batch_id)
+            layouts = sinks.read_or_empty(spark, f"{out_dir}/layouts", stored).filter(mb <= batch_id)
+            waiting = (sinks.read_or_empty(spark, f"{out_dir}/pending", sinks.with_batch(LINE_SCHEMA))
+                       .filter(mb == batch_id - 1).drop(sinks.MICRO_BATCH))
+            lines = new.filter(F.col("line_no") > 1).unionByName(waiting)
+            sinks.write_batch(lines.join(layouts.select("file_id"), "file_id", "left_anti"), f"{out_dir}/pending", batch_id)
+            # files with many lines in this batch are spread over several tasks
+            counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+            sinks.write_batch(up.game_rows(lines, layouts.drop(sinks.MICRO_BATCH).join(counts, "file_id")), f"{out_dir}/games", batch_id)
+            sinks.write_batch(up.rejected_files(layouts.filter(mb == batch_id)), f"{out_dir}/rejected", batch_id)
         finally:
             new.unpersist()
 
