@@ -1,5 +1,6 @@
 """Quality scores, boilerplate lines, benchmark overlaps, licence notices, the web archive and shards."""
 
+import gzip
 import hashlib
 import random
 import zlib
@@ -139,13 +140,33 @@ def test_archive_restores_records_and_refers_to_one_response(spark):
     assert sorted((r.page_id, r.record_type, r.refers_to) for r in got if r.page_id < 8) == [
         (1, "revisit", 3), (2, "revisit", 3), (3, "response", None), *((i, "response", None) for i in (4, 5, 6, 7))]
     assert Counter(r.record_type for r in got if r.page_id == 8) == {"response": 1, "revisit": 1}
-    assert spark.read.parquet(f"{path}/payloads").count() == 4
     records = [bytes(r.record) for r in warc.whole_records(spark, path).collect()]
+    blocks = Counter(record.split(b"\r\n\r\n", 1)[1][:-4] for record in records if b"WARC-Type: response" in record)
+    assert blocks == {body.encode(): 1, b"x" * 1000: 1, b"short": 2, b"": 2}
     full = next(r for r in records if b"page:3>\r\nWARC-Date" in r)
     assert full.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and full.endswith(b"\r\n\r\n" + body.encode() + b"\r\n\r\n")
     assert all(b"\r\nX: y" not in r for r in records)
 
 
+def test_archive_is_standard_files_whose_lengths_frame_the_records(spark):
+    # made-up pages that hold record ends and record beginnings
+    bodies = {1: "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", 2: "\r\n" * 700, 3: "\r\n" * 700, 4: "", 5: "WARC/1.1\r\n\ufeffä"}
+    path = work_dir(spark, "archive-test")
+    warc.write_archive(spark.createDataFrame([(i, "u", b) for i, b in bodies.items()], "page_id long, url string, html string"), path)
+    found = {}
+    for file in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).collect():
+        data = gzip.decompress(bytes(file.content))
+        while data:
+            header, data = data.split(b"\r\n\r\n", 1)
+            fields = dict(line.split(b": ", 1) for line in header.split(b"\r\n")[1:])
+            length = int(fields[b"Content-Length"])
+            assert header.startswith(b"WARC/1.1\r\n") and data[length:length + 4] == b"\r\n\r\n"
+            found[fields[b"WARC-Record-ID"]], data = (fields[b"WARC-Type"], data[:length].decode()), data[length + 4:]
+    assert {k: v for k, v in found.items() if b"page" in k} == {
+        b"<urn:page:%d>" % i: (b"revisit", "") if i == 2 else (b"response", b) for i, b in bodies.items()}
+    assert {r.page_id: r.payload_bytes for r in warc.read_records(spark, path).collect()} == {i: len(b.encode()) for i, b in bodies.items()}
+
+
 def test_archived_pages_match_sql(spark, data_root):
     path = f"{data_root}/sf0.001"
     con = duckdb.connect()
