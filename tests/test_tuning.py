@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivalry.operators import model as md
 from rivalry.operators import predict as pr
+from rivalry.operators import ratings as rt
 from rivalry.plans import model_jobs, rating_jobs, stats_jobs, tuning_jobs, upload_jobs
 from rivalry.sources.tables import League
 
@@ -117,3 +118,24 @@ def test_salted_lookups_within_groups_equal_plain_ones(spark):
     rated = {(r.season, r.game_id): (r.home_rating, r.away_rating) for r in md.rated_games(games, ratings, by=("season",), hot_rows=1).collect()}
     assert rated[2, 3] == (21.0, 25.0) and rated[2, 4] == (21.0, None)
     assert rated[1, 900] == (None, 12.0) and rated[None, 901] == (None, None)
+
+
+def test_one_propagation_serves_every_weight_and_round_count(spark):
+    # made-up league: team 4 is rated but has no rated opponent, opponent 9 is not rated
+    ratings = {1: 3.0, 2: -1.0, 3: 4.0, 4: 8.0}
+    edges = [(1, 2, 3), (2, 1, 3), (1, 3, 1), (3, 1, 1), (3, 4, 2), (4, 9, 1), (1, 9, 5)]
+    settings = [(0.0, 3), (0.3, 2), (1.2, 7), (0.5, 0)]
+    base = spark.createDataFrame(list(ratings.items()), "team_id long, rating_shrunk double")
+    got = rt.sos_rounds(spark.createDataFrame(edges, "team_id long, opp long, n_games long"), base, rt.variants_table(spark, settings), trace=True).collect()
+    want = {}
+    for variant, (weight, rounds) in enumerate(settings):
+        now = before = ratings
+        for k in range(rounds + 1):
+            if k:
+                met = {t: [(n, before[o]) for team, o, n in edges if team == t and o in ratings] for t in ratings}
+                now = {t: b + weight * (sum(n * s for n, s in met[t]) / sum(n for n, _ in met[t]) if met[t] else 0) for t, b in ratings.items()}
+            want.update({(variant, k, t): (now[t], now[t] - before[t] if k else None) for t in ratings})
+            before = now
+    assert len(got) == len(want)
+    for r in got:
+        assert (r.strength, r.change) == pytest.approx(want[r.variant, r.round, r.team_id], abs=1e-9)
