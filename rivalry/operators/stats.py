@@ -32,7 +32,7 @@ MEASURE_COLUMNS = [
 _FIRST_GAMES = ["_first_home", "_first_away"]
 
 
-def _by_name(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def partials_by_name(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Partial measures per team id and name; every buffer has a fixed width, so this stays a hash aggregate.
 
     A null game id sorts before all others.
@@ -42,6 +42,11 @@ def _by_name(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return rows.filter(F.col("team_id").isNotNull()).groupBy(*by, "team_id", "team").agg(*firsts, *partial_measures())
 
 
+def merged_by_name(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of several ``partials_by_name`` as one row per team id and name."""
+    return partials.groupBy(*by, "team_id", "team").agg(*[F.min(c).alias(c) for c in _FIRST_GAMES], *merge_partials())
+
+
 def _best_name() -> Column:
     """The name of a team id from its few rows per name: home before away, then the earliest game, then the name."""
     home = F.col("_first_home").isNotNull()
@@ -77,10 +82,9 @@ def partial_measures(with_name: bool = False) -> list[Column]:
     return ([F.min(_name_key()).alias("_name")] if with_name else []) + measures
 
 
-def merge_partials(with_name: bool = False) -> list[Column]:
+def merge_partials() -> list[Column]:
     """Combine partial rows (for example per team and opponent) into per-team partials."""
-    merged = [F.sum(c).alias(c) for c in PARTIAL_COUNTS + PARTIAL_SUMS]
-    return ([F.min("_name").alias("_name")] if with_name else []) + merged
+    return [F.sum(c).alias(c) for c in PARTIAL_COUNTS + PARTIAL_SUMS]
 
 
 def _side_mean(games: Column, unscored: Column, total: Column) -> Column:
@@ -113,8 +117,13 @@ def team_stats(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
     Rows with a null team id are skipped; the other side of such a game still counts.
     """
+    return stats_of_partials(partials_by_name(rows, by), by)
+
+
+def stats_of_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``team_stats`` from the rows of ``partials_by_name``, of one or several parts of the games."""
     return (
-        _by_name(rows, by).groupBy(*by, "team_id")
+        partials.groupBy(*by, "team_id")
         .agg(_best_name(), *merge_partials())
         .select(*by, "team_id", "team", *final_measures())
     )
@@ -132,7 +141,7 @@ def team_stats_by_name(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def teams_by_id(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every non-null team id with its chosen name (null if it never has one)."""
-    return _by_name(rows, by).groupBy(*by, "team_id").agg(_best_name())
+    return partials_by_name(rows, by).groupBy(*by, "team_id").agg(_best_name())
 
 
 def teams_by_name(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -12,8 +12,9 @@ being maintained anyway.
 * ``rankings``: the same aggregation in complete mode; after each batch the
   full ranking of everything consumed so far is republished as a snapshot.
 * ``schedule strength``: a new game moves ratings far from it in the schedule
-  graph, so the state is kept per (team, opponent) pair and each batch rolls
-  it up to teams, propagates the schedule strength and republishes.
+  graph, so each batch writes its totals per (team, opponent) pair to a log, which
+  is then rolled up to teams; the schedule strength is propagated and
+  republished.  Pairs are nearly as many as games, too many for a state in memory.
 
 State and consumed offsets live in the query's checkpoint, and every sink is
 idempotent per batch id (see ``sinks``), so a stopped job resumes from its
@@ -117,22 +118,26 @@ def current_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_sos(games: DataFrame, out_dir: str, alpha: float = rt.DEFAULT_ALPHA,
               weight: float = rt.DEFAULT_SOS_WEIGHT, rounds: int = rt.DEFAULT_SOS_ITERS,
-              trigger: dict | None = None) -> StreamingQuery:
+              trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Republish schedule-adjusted ratings of everything consumed so far after every batch."""
-    pairs = (team_rows(games).filter(F.col("team_id").isNotNull())
-             .groupBy("team_id", "opponent_id").agg(*st.partial_measures(with_name=True)))
+    table, by = f"{out_dir}/pairs", ("opponent_id",)
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        state = materialize(batch)
-        base = materialize(rt.add_ratings(
-            _finish_stats(state.groupBy("team_id").agg(*st.merge_partials(with_name=True))), alpha))
-        edges = state.filter(F.col("opponent_id").isNotNull()).select(
-            "team_id", F.col("opponent_id").alias("opp"), F.col("_n").alias("n_games"))
-        variants = rt.variants_table(batch.sparkSession, [(weight, rounds)])
+        spark = batch.sparkSession
+        partials = st.partials_by_name(team_rows(batch), by)
+        sinks.write_batch(partials, f"{table}/log", batch_id)
+        pairs = sinks.totals_log(spark, table, partials.schema)
+        if (batch_id + 1) % compact_every == 0:
+            sinks.write_snapshot(st.merged_by_name(pairs, by), f"{table}/base", batch_id)
+            pairs = sinks.totals_log(spark, table, partials.schema)
+        base = materialize(rt.add_ratings(st.stats_of_partials(pairs), alpha))
+        edges = (pairs.filter(F.col("opponent_id").isNotNull())
+                 .groupBy("team_id", F.col("opponent_id").alias("opp")).agg(F.sum("_n").alias("n_games")))
+        variants = rt.variants_table(spark, [(weight, rounds)])
         strengths = rt.sos_rounds(edges, base.select("team_id", "rating_shrunk"), variants)
-        table = base.join(strengths.select("team_id", F.col("strength").alias("rating_sos")), "team_id")
-        sinks.write_snapshot(table.select(*SOS_SCHEMA.fieldNames()), out_dir, batch_id)
-    return _start(pairs, "complete", republish, f"{out_dir}/_checkpoint", trigger)
+        result = base.join(strengths.select("team_id", F.col("strength").alias("rating_sos")), "team_id")
+        sinks.write_snapshot(result.select(*SOS_SCHEMA.fieldNames()), out_dir, batch_id)
+    return _start(games, "append", republish, f"{out_dir}/_checkpoint", trigger)
 
 
 def current_sos(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ exactly what the first attempt wrote: no row is lost and none is counted twice.
 ``upsert log``  update-mode output: each batch writes only the keys it changed;
                 the current table is the newest row per key, and a periodic
                 compaction writes it as a base so reads stay bounded.
+``totals log``  each batch writes partial totals of its own rows; the current
+                totals are the sum of all batches, compacted in the same way.
 ``snapshots``   each batch writes a whole table; a one-row-per-batch commit log
                 records completed snapshots and readers take the newest one.
 """
@@ -63,6 +65,16 @@ def compact_upsert_log(spark: SparkSession, root: str, schema: T.StructType, key
     write_snapshot(upsert_log_current(spark, root, schema, keys), f"{root}/base", batch_id)
 
 
+def totals_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Partial totals of all batches: the latest compacted base plus the log batches written after it."""
+    base_batch = _latest_commit(spark, f"{root}/base")
+    log = read_or_empty(spark, f"{root}/log", with_batch(schema))
+    if base_batch is None:
+        return log.select(*schema.fieldNames())
+    return latest_snapshot(spark, f"{root}/base", schema).unionByName(
+        log.filter(F.col(MICRO_BATCH) > base_batch).select(*schema.fieldNames()))
+
+
 def _latest_commit(spark: SparkSession, root: str) -> int | None:
     commits = read_or_empty(spark, f"{root}/commits",
                             with_batch(T.StructType([T.StructField("committed", T.BooleanType())])))

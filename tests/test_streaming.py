@@ -67,6 +67,18 @@ def test_compacted_team_stats_equal_batch(spark, scratch):
     assert spark.read.parquet(f"{out}/team_stats/base/commits").count() == 1
 
 
+def test_schedule_stream_keeps_pairs_in_files_and_compacts_them(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i in range(3):
+        _drop(spark, landing, i)
+    query = ls.start_sos(ls.read_games_stream(spark, f"{landing}/*", max_files_per_trigger=1), out, compact_every=2)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    cols = ["team_id", "team", "rating_shrunk", "rating_sos"]
+    assert _rows(ls.current_sos(spark, out), cols) == _rows(league.full_ratings(_all_games(spark)), cols)
+    assert spark.read.parquet(f"{out}/pairs/base/commits").count() == 1
+
+
 def test_upload_stream_waits_for_late_headers(spark, scratch):
     # made-up upload: the data lines of file 1 arrive one drop before its header
     files = [
