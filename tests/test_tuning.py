@@ -139,3 +139,20 @@ def test_one_propagation_serves_every_weight_and_round_count(spark):
     assert len(got) == len(want)
     for r in got:
         assert (r.strength, r.change) == pytest.approx(want[r.variant, r.round, r.team_id], abs=1e-9)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_propagation_stays_within_groups(spark, hot_rows):
+    # made-up seasons: the same teams meet in both, with other ratings; both tables come from the same rows
+    met = [(season, team, opp, 1 + (team * opp) % 3) for season in (1, 2) for team in range(40) for opp in range(40) if (team + opp + season) % 7 == 0]
+    edges = spark.createDataFrame(met, "season int, team_id long, opp long, n_games long")
+    base = edges.groupBy("season", "team_id").agg((F.first("team_id") * F.first("season")).cast("double").alias("rating_shrunk"))
+    got = rt.sos_rounds(edges, base, rt.variants_table(spark, [(0.5, 2)]), by=("season",), hot_rows=hot_rows).collect()
+    start = now = {(season, team): float(team * season) for season, team, _, _ in met}
+    for _ in range(2):
+        sums = {}
+        for season, team, opp, n in met:
+            total, games = sums.get((season, team), (0.0, 0))
+            sums[season, team] = total + n * now[season, opp], games + n
+        now = {k: start[k] + 0.5 * total / games for k, (total, games) in sums.items()}
+    assert {(r.season, r.team_id): pytest.approx(r.strength, abs=1e-9) for r in got} == now
