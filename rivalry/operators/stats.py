@@ -54,21 +54,15 @@ def _best_name() -> Column:
     return F.min(F.when(F.col("team").isNotNull(), key)).getField("team").alias("team")
 
 
-def _name_key() -> Column:
-    side = F.when(F.col("is_home"), F.lit(0)).otherwise(F.lit(1))
-    key = F.struct(side.alias("side"), F.col("game_id").alias("game_id"), F.col("team").alias("team"))
-    return F.when(F.col("team").isNotNull(), key)
-
-
 PARTIAL_COUNTS = ["_n", "_home_n", "_wins", "_home_unscored", "_away_unscored"]
 PARTIAL_SUMS = ["_s_for", "_s_against", "_home_sum", "_away_sum"]
 
 
-def partial_measures(with_name: bool = False) -> list[Column]:
-    """Aggregates over team rows that later merge by summing (and ``min`` for the name key)."""
+def partial_measures() -> list[Column]:
+    """Aggregates over team rows that later merge by summing."""
     pf, pa, home = F.col("points_for"), F.col("points_against"), F.col("is_home")
     unscored = pf.isNull() | pa.isNull()
-    measures = [
+    return [
         F.count(F.lit(1)).alias("_n"),
         F.count_if(home).alias("_home_n"),
         F.count_if((pf > pa) & ~unscored).alias("_wins"),
@@ -79,7 +73,6 @@ def partial_measures(with_name: bool = False) -> list[Column]:
         F.count_if(home & unscored).alias("_home_unscored"),
         F.count_if(~home & unscored).alias("_away_unscored"),
     ]
-    return ([F.min(_name_key()).alias("_name")] if with_name else []) + measures
 
 
 def merge_partials() -> list[Column]:

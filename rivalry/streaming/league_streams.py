@@ -2,21 +2,19 @@
 
 Game results arrive as files in a landing folder (the feed's drop zone), in
 receipt order, late and repeated rows included.  No watermark is set: every
-row counts however late it is, so the aggregation state holds one entry per
-team (or per team and opponent) for the life of the job, which is the table
-being maintained anyway.
-
-* ``team stats``: a stateful aggregation per team in update mode; each batch
-  writes only the teams it changed to an upsert log.  Shrunk ratings are a
-  projection of the same table.
-* ``rankings``: the same aggregation in complete mode; after each batch the
-  full ranking of everything consumed so far is republished as a snapshot.
+row counts however late it is.  The streams keep no state in memory, which would
+hold every team for the life of the job: each batch writes its partial totals to
+a log of files, and what is maintained is their sum.
+
+* ``team stats``: totals per team and name; the current statistics, and the
+  shrunk ratings, are rolled up when they are read.
+* ``rankings``: the same totals; after each batch the full ranking of everything
+  consumed so far is republished as a snapshot.
 * ``schedule strength``: a new game moves ratings far from it in the schedule
-  graph, so each batch writes its totals per (team, opponent) pair to a log, which
-  is then rolled up to teams; the schedule strength is propagated and
-  republished.  Pairs are nearly as many as games, too many for a state in memory.
+  graph, so the totals are kept per (team, opponent) pair, which is then rolled up
+  to teams; the schedule strength is propagated and republished.
 
-State and consumed offsets live in the query's checkpoint, and every sink is
+Consumed offsets live in the query's checkpoint, and every sink is
 idempotent per batch id (see ``sinks``), so a stopped job resumes from its
 checkpoint without losing or double counting a row.
 """
@@ -36,11 +34,6 @@ from rivalry.session import materialize
 from rivalry.sources.tables import GAMES_SCHEMA, without_odd_scores
 from rivalry.streaming import sinks
 
-TEAM_STATS_SCHEMA = T.StructType(
-    [T.StructField("team_id", T.LongType()), T.StructField("team", T.StringType())]
-    + [T.StructField(c, T.LongType() if c in ("games_played", "wins", "losses", "home_games", "away_games")
-                     else T.DoubleType()) for c in st.MEASURE_COLUMNS]
-)
 RANKINGS_SCHEMA = T.StructType([
     T.StructField("Rank", T.LongType()), T.StructField("team_id", T.LongType()),
     T.StructField("Team", T.StringType()), T.StructField("Rating", T.DoubleType()),
@@ -69,33 +62,32 @@ def _start(df: DataFrame, mode: str, fn, checkpoint: str, trigger: dict | None)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _team_partials(games: DataFrame) -> DataFrame:
-    return (team_rows(games).filter(F.col("team_id").isNotNull())
-            .groupBy("team_id").agg(*st.partial_measures(with_name=True)))
-
-
-def _finish_stats(partials: DataFrame) -> DataFrame:
-    return partials.select("team_id", F.col("_name.team").alias("team"), *st.final_measures())
+def _add_totals(games: DataFrame, table: str, batch_id: int, compact_every: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Log a batch's totals per team and name, and return those of everything consumed so far."""
+    partials = st.partials_by_name(team_rows(games), by)
+    sinks.write_batch(partials, f"{table}/log", batch_id)
+    totals = sinks.totals_log(games.sparkSession, table, partials.schema)
+    if (batch_id + 1) % compact_every == 0:
+        sinks.write_snapshot(st.merged_by_name(totals, by), f"{table}/base", batch_id)
+        totals = sinks.totals_log(games.sparkSession, table, partials.schema)
+    return totals
 
 
 def start_team_stats(games: DataFrame, out_dir: str, trigger: dict | None = None,
                      compact_every: int = 20) -> StreamingQuery:
     """Maintain the per-team statistics table under ``out_dir``; returns the running query.
 
-    Each batch appends the teams it changed; every ``compact_every`` batches the
-    current table is written as a new base, so reading it never scans the whole log.
+    Each batch appends its totals; every ``compact_every`` batches their sum is
+    written as a new base, so reading the table never scans the whole log.
     """
-    table = f"{out_dir}/team_stats"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(_finish_stats(batch), f"{table}/log", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            sinks.compact_upsert_log(batch.sparkSession, table, TEAM_STATS_SCHEMA, ["team_id"], batch_id)
-    return _start(_team_partials(games), "update", upsert, f"{out_dir}/_checkpoint", trigger)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _add_totals(batch, f"{out_dir}/team_stats", batch_id, compact_every)
+    return _start(games, "append", add, f"{out_dir}/_checkpoint", trigger)
 
 
 def current_team_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.upsert_log_current(spark, f"{out_dir}/team_stats", TEAM_STATS_SCHEMA, ["team_id"])
+    schema = st.partials_by_name(team_rows(spark.createDataFrame([], GAMES_SCHEMA))).schema
+    return st.stats_of_partials(sinks.totals_log(spark, f"{out_dir}/team_stats", schema))
 
 
 def current_shrunk_ratings(spark: SparkSession, out_dir: str, alpha: float = rt.DEFAULT_ALPHA) -> DataFrame:
@@ -104,12 +96,13 @@ def current_shrunk_ratings(spark: SparkSession, out_dir: str, alpha: float = rt.
 
 
 def start_rankings(games: DataFrame, out_dir: str, alpha: float = rt.DEFAULT_ALPHA,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Republish the full shrunk-rating ranking after every batch."""
     def republish(batch: DataFrame, batch_id: int) -> None:
-        ratings = rt.add_ratings(_finish_stats(batch), alpha)
+        totals = _add_totals(batch, f"{out_dir}/totals", batch_id, compact_every)
+        ratings = rt.add_ratings(st.stats_of_partials(totals), alpha)
         sinks.write_snapshot(rk.build_rankings(ratings, "rating_shrunk"), out_dir, batch_id)
-    return _start(_team_partials(games), "complete", republish, f"{out_dir}/_checkpoint", trigger)
+    return _start(games, "append", republish, f"{out_dir}/_checkpoint", trigger)
 
 
 def current_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -120,16 +113,9 @@ def start_sos(games: DataFrame, out_dir: str, alpha: float = rt.DEFAULT_ALPHA,
               weight: float = rt.DEFAULT_SOS_WEIGHT, rounds: int = rt.DEFAULT_SOS_ITERS,
               trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Republish schedule-adjusted ratings of everything consumed so far after every batch."""
-    table, by = f"{out_dir}/pairs", ("opponent_id",)
-
     def republish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partials = st.partials_by_name(team_rows(batch), by)
-        sinks.write_batch(partials, f"{table}/log", batch_id)
-        pairs = sinks.totals_log(spark, table, partials.schema)
-        if (batch_id + 1) % compact_every == 0:
-            sinks.write_snapshot(st.merged_by_name(pairs, by), f"{table}/base", batch_id)
-            pairs = sinks.totals_log(spark, table, partials.schema)
+        pairs = _add_totals(batch, f"{out_dir}/pairs", batch_id, compact_every, ("opponent_id",))
         base = materialize(rt.add_ratings(st.stats_of_partials(pairs), alpha))
         edges = (pairs.filter(F.col("opponent_id").isNotNull())
                  .groupBy("team_id", F.col("opponent_id").alias("opp")).agg(F.sum("_n").alias("n_games")))

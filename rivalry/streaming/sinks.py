@@ -5,11 +5,9 @@ id and the same input.  Every sink here writes a batch's rows under
 ``micro_batch=<id>`` with dynamic partition overwrite, so a replay replaces
 exactly what the first attempt wrote: no row is lost and none is counted twice.
 
-``upsert log``  update-mode output: each batch writes only the keys it changed;
-                the current table is the newest row per key, and a periodic
-                compaction writes it as a base so reads stay bounded.
 ``totals log``  each batch writes partial totals of its own rows; the current
-                totals are the sum of all batches, compacted in the same way.
+                totals are the sum of all batches, and a periodic compaction
+                writes them as a base so reads stay bounded.
 ``snapshots``   each batch writes a whole table; a one-row-per-batch commit log
                 records completed snapshots and readers take the newest one.
 """
@@ -44,27 +42,6 @@ def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(MICRO_BATCH, T.LongType())])
 
 
-def upsert_log_current(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Newest row per key: the latest compacted base plus the log batches written after it.
-
-    Partial aggregation keeps hot keys cheap, and partition pruning skips log
-    batches that a base already covers.
-    """
-    base_batch = _latest_commit(spark, f"{root}/base")
-    log = read_or_empty(spark, f"{root}/log", with_batch(schema))
-    if base_batch is not None:
-        base = latest_snapshot(spark, f"{root}/base", schema).withColumn(MICRO_BATCH, F.lit(base_batch))
-        log = base.unionByName(log.filter(F.col(MICRO_BATCH) > base_batch))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col(MICRO_BATCH)).alias("_row")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact_upsert_log(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
-    """Write the current table as the base for ``batch_id``; readers then skip older log batches."""
-    write_snapshot(upsert_log_current(spark, root, schema, keys), f"{root}/base", batch_id)
-
-
 def totals_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Partial totals of all batches: the latest compacted base plus the log batches written after it."""
     base_batch = _latest_commit(spark, f"{root}/base")

@@ -67,6 +67,14 @@ def test_compacted_team_stats_equal_batch(spark, scratch):
     assert spark.read.parquet(f"{out}/team_stats/base/commits").count() == 1
 
 
+@pytest.mark.parametrize("start", [ls.start_team_stats, ls.start_rankings])
+def test_team_streams_hold_no_state_in_memory(spark, scratch, start):
+    _drop(spark, f"{scratch}/landing", 0)
+    query = start(ls.read_games_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 2 and not query.lastProgress["stateOperators"]
+
+
 def test_schedule_stream_keeps_pairs_in_files_and_compacts_them(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     for i in range(3):
