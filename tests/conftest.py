@@ -57,3 +57,15 @@ def small_games(spark):
 @pytest.fixture(scope="session")
 def small_matchups(spark):
     return spark.createDataFrame(SMALL_MATCHUPS, MATCHUP_COLUMNS)
+
+
+@pytest.fixture
+def shuffles(spark):
+    """Counts the hash shuffles in the plan of the table that a function makes, as if all tables were too large to broadcast."""
+    def count(make) -> int:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            return make()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return count
