@@ -41,7 +41,8 @@ def _timeline(results: DataFrame, asked: DataFrame, keys: list[str], hot_rows: i
         .dropna(subset=keys).groupBy(*keys, "played_at").agg(F.sum("margin").alias("points"), F.count("margin").alias("results")))
     hot = skew.hot_keys(line, keys, min_rows=hot_rows).collect()  # at most `splits` rows
     if not hot:
-        return line.withColumn(_MONTH, F.lit(0)), False
+        # always 0, but not a constant to the optimizer, for which rows dealt by team and month would not be dealt by team
+        return line.withColumn(_MONTH, F.pmod(F.xxhash64(*keys), F.lit(1)).cast("int")), False
     hot_keys = line.sparkSession.createDataFrame(hot).select(*keys, F.lit(True).alias("_hot"))
     month = F.when(F.col("_hot"), F.year("played_at") * 12 + F.month("played_at")).otherwise(0)
     return line.join(F.broadcast(hot_keys), keys, "left").withColumn(_MONTH, month).drop("_hot"), True

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivalry.operators import form as fm
 from rivalry.plans import form_jobs, runs
@@ -86,3 +87,9 @@ def test_run_solves_the_model_directly(spark, busy_league, small_matchups, scrat
     assert {i: r.Team1_WinMargin for i, r in got.items()} == {i: pytest.approx(m, abs=0.00501) for i, m in expected.items()}
     assert all(r.PredictedWinner == (r.Team1 if expected[i] >= 0 else r.Team2) for i, r in got.items())
     assert runs.history_summary(spark, scratch).first().model_type == "form"
+
+
+def test_results_are_dealt_by_team_once(spark, small_games, shuffles):
+    games = small_games.withColumn("played_at", F.lit("2025-01-01").cast("timestamp"))
+    sides = games.select(F.col("home_id").alias("team_id"), "played_at")
+    assert shuffles(lambda: fm.recent_form(fm._results(games), sides)) == 1
