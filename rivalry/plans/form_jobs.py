@@ -28,11 +28,15 @@ def form_run(games: DataFrame, matchups: DataFrame) -> runs.RunOutputs:
     ratings = materialize(league.shrunk_ratings(games))
     form = ("home_form", "away_form", "h2h_margin")
     form_diff = F.col("home_form") - F.col("away_form")
-    training = md.training_set(fm.form_features(games, games), ratings, keep=form).withColumn("form_diff", form_diff)
-    fit = md.ridge_fit_several(training, FEATURES)
     asked = (pr.id_features(matchups, ratings).withColumnsRenamed({"team1_id": "home_id", "team2_id": "away_id"})
-             .withColumn("played_at", F.lit(fm.AFTER_ALL_GAMES).cast("timestamp")))
-    features = fm.form_features(asked, games).withColumn("form_diff", form_diff)
+             .withColumn("played_at", F.lit(fm.AFTER_ALL_GAMES).cast("timestamp"))
+             .select("match_id", "team1", "team2", "home_id", "away_id", "played_at", "rating_diff", F.lit(True).alias("is_matchup")))
+    played = games.select("game_id", "home_id", "away_id", "home_pts", "away_pts", "played_at", F.lit(False).alias("is_matchup"))
+    # games and matchups are looked up together, so the results are put in order once
+    known = materialize(fm.form_features(played.unionByName(asked, allowMissingColumns=True), games)).withColumn("form_diff", form_diff)
+    training = md.training_set(known.filter("not is_matchup"), ratings, keep=(*form, "form_diff"))
+    fit = md.ridge_fit_several(training, FEATURES)
+    features = known.filter("is_matchup")
     model = fit.select("intercept", *[F.col("terms")[name].alias(f"_{name}") for name in FEATURES])
     margin = F.col("intercept")
     for name in FEATURES:
