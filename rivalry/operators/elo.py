@@ -3,7 +3,8 @@
 A team gains ``step`` times the mean of its actual minus its expected results.  What a
 result is worth depends on all months before, so months are worked through in order,
 each in one job that reads the ratings written after the month before.  A month's games
-are collapsed to one row per pair of teams beforehand.  The number of months does not
+are collapsed to one row per pair of teams beforehand, whichever played at home: what one
+of them gains over its expected results, the other loses.  The number of months does not
 grow with the data, and every job's plan is short because it starts from files.
 """
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rivalry.functions.numbers import finite_or_null
 from rivalry.operators import skew
-from rivalry.operators.team_rows import team_rows
 
 FIRST_RATING = 1500.0
 STEP = 32.0
@@ -28,11 +28,15 @@ def played_month(games: DataFrame) -> Column:
 
 
 def _pairs(games: DataFrame) -> DataFrame:
-    """``month, team_id, opponent_id, results, won``: a draw is half a win; a self-game gives two results."""
-    rows = team_rows(games.withColumn("month", played_month(games)), ("month",))
-    margin = finite_or_null(F.col("points_for")) - finite_or_null(F.col("points_against"))
-    return (rows.withColumn("margin", margin).dropna(subset=["team_id", "opponent_id", "margin"])
-            .groupBy("month", "team_id", "opponent_id").agg(F.count(F.lit(1)).alias("results"), F.sum((F.signum("margin") + 1) / 2).alias("won")))
+    """``month, team_id, opponent_id, results, won`` with the lower id first: its wins, a draw being half a win."""
+    margin = finite_or_null(F.col("home_pts")) - finite_or_null(F.col("away_pts"))
+    sign = F.when(F.col("home_id") <= F.col("away_id"), F.signum(margin)).otherwise(-F.signum(margin))
+    played = games.dropna(subset=["home_id", "away_id"]).select(
+        played_month(games).alias("month"), F.least("home_id", "away_id").alias("team_id"), F.greatest("home_id", "away_id").alias("opponent_id"),
+        ((sign + 1) / 2).alias("won"))
+    # dealt as they are written, before they are added up, so that they move once
+    return (played.dropna(subset=["won"]).repartition("month", "team_id").groupBy("month", "team_id", "opponent_id")
+            .agg(F.count(F.lit(1)).alias("results"), F.sum("won").alias("won")))
 
 
 class EloHistory:
@@ -40,11 +44,12 @@ class EloHistory:
 
     def __init__(self, games: DataFrame, path: str, step: float = STEP, hot_rows: int = 100_000):
         self.spark, self.path, self.step = games.sparkSession, path, step
-        _pairs(games).repartition("month", "team_id").write.partitionBy("month").parquet(f"{path}/pairs")
+        _pairs(games).write.partitionBy("month").parquet(f"{path}/pairs")
         pairs = self.spark.read.schema("team_id bigint, opponent_id bigint, results bigint, won double, month date").parquet(f"{path}/pairs")
         self.months: list[date] = sorted(r.month for r in pairs.select("month").distinct().collect())
         # a pair is one row a month however often it met
-        self.hot = skew.find_hot(pairs, "opponent_id", min_rows=hot_rows)
+        sides = pairs.select(F.explode(F.array("team_id", "opponent_id")).alias("team_id"))
+        self.hot = skew.find_hot(sides, "team_id", min_rows=hot_rows)
         now = self.spark.createDataFrame([], RATINGS)
         for month in self.months:
             self._after(pairs.filter(F.col("month") == F.lit(month)), now).write.parquet(f"{path}/ratings/month={month}")
@@ -57,7 +62,9 @@ class EloHistory:
         met = skew.salted_lookup(met, rating, "team_id", "team_id", self.hot, "opponent_id")
         own, opponent = (F.coalesce(c, F.lit(FIRST_RATING)) for c in ("rating", "_opponent"))
         surplus = F.col("won") - F.col("results") / (1 + F.pow(F.lit(10.0), (opponent - own) / 400))
-        gains = met.groupBy("team_id").agg((F.sum(surplus) / F.sum("results") * self.step).alias("_gain"), F.sum("results").alias("n_games"))
+        sides = met.withColumn("_surplus", surplus).select("results", F.inline(F.array(
+            F.struct("team_id", F.col("_surplus").alias("surplus")), F.struct(F.col("opponent_id").alias("team_id"), (-F.col("_surplus")).alias("surplus")))))
+        gains = sides.groupBy("team_id").agg((F.sum("surplus") / F.sum("results") * self.step).alias("_gain"), F.sum("results").alias("n_games"))
         return (rating.join(gains, "team_id", "full")
                 .select("team_id", (F.coalesce("rating", F.lit(FIRST_RATING)) + F.coalesce("_gain", F.lit(0.0))).alias("rating"), "n_games"))
 

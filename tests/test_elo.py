@@ -56,6 +56,12 @@ def test_history_equals_a_plain_loop(spark, seasons, scratch, hot_rows):
     assert sorted((*r[:3], round(r.rating, 6)) for r in got) == plain_loop(seasons)[2]
 
 
+def test_a_pair_is_one_row_whoever_plays_at_home(spark, scratch):
+    games = [(1, 1, "a", 2, "b", 3.0, 1.0, datetime(2025, 1, 5)), (2, 2, "b", 1, "a", 4.0, 4.0, datetime(2025, 1, 6)), (3, 2, "b", 1, "a", 0.0, 1.0, datetime(2025, 1, 7))]
+    history = EloHistory(spark.createDataFrame(games, COLUMNS), scratch + "/elo")
+    assert [tuple(r)[:4] for r in spark.read.parquet(f"{history.path}/pairs").select("team_id", "opponent_id", "results", "won").collect()] == [(1, 2, 3, 2.5)]
+
+
 def test_run_fits_on_ratings_before_each_month(spark, seasons, small_matchups, scratch):
     games = spark.createDataFrame(seasons, COLUMNS).replace(float("nan"), None)
     outputs = elo_jobs.elo_outputs(games, small_matchups, scratch)
