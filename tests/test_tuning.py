@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rivalry.operators import model as md
 from rivalry.operators import predict as pr
 from rivalry.operators import ratings as rt
+from rivalry.plans import requests as rq
 from rivalry.plans import model_jobs, rating_jobs, stats_jobs, tuning_jobs, upload_jobs
 from rivalry.sources.tables import League
 
@@ -156,3 +157,9 @@ def test_propagation_stays_within_groups(spark, hot_rows):
             sums[season, team] = total + n * now[season, opp], games + n
         now = {k: start[k] + 0.5 * total / games for k, (total, games) in sums.items()}
     assert {(r.season, r.team_id): pytest.approx(r.strength, abs=1e-9) for r in got} == now
+
+
+def test_teams_carry_the_ratings_of_the_asked_settings_only(spark):
+    ratings = spark.createDataFrame([(v, 1, "Ash", 2, float(v)) for v in (5, 6, 7)], "variant long, team_id long, team string, games_played long, rating double")
+    carried = lambda *asked: [r.by_variant for r in rq.ratings_by_setting(ratings, *asked).collect()]
+    assert carried() == [{5: 5.0, 6: 6.0, 7: 7.0}] and carried(spark.createDataFrame([(6,)], "variant long")) == [{6: 6.0}]
